@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.operators import dashboard, kpis, profiles, profiling, scoring, segments, trends
+from fraudlens.operators import dashboard, graph, kpis, models, profiles, profiling, scoring, segments, sketches, trends
 from fraudlens.sources.tables import card_txns, risk_rules, risk_tiers
 
 
@@ -176,3 +176,27 @@ def merchant_risk_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def device_risk_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.device_risk_profile(*_rules(spark, base_dir))
+
+
+def approx_amount_percentiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_amount_percentiles(card_txns(spark, base_dir))
+
+
+def approx_distinct_devices_by_merchant(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_distinct_devices_by_merchant(card_txns(spark, base_dir))
+
+
+def approx_heavy_merchants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_heavy_merchants(card_txns(spark, base_dir))
+
+
+def fraud_ring_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return graph.fraud_ring_components(card_txns(spark, base_dir))
+
+
+def learned_signal_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.learned_signal_weights(*_rules(spark, base_dir))
+
+
+def fraud_probability_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.fraud_probability_model(card_txns(spark, base_dir))
