@@ -33,8 +33,16 @@ def dow_num(column: str = "local_timestamp") -> Column:
     return F.dayofweek(txn_date(column))
 
 
+def weekday_name(dow: Column) -> Column:
+    """English weekday name of a weekday number (Sunday = 1); NULL stays NULL."""
+    expr = None
+    for i, name in enumerate(WEEKDAY_NAMES, start=1):
+        expr = F.when(dow == i, F.lit(name)) if expr is None else expr.when(dow == i, F.lit(name))
+    return expr
+
+
 def day_name(column: str = "local_timestamp") -> Column:
-    return F.element_at(F.array(*[F.lit(n) for n in WEEKDAY_NAMES]), dow_num(column))
+    return weekday_name(dow_num(column))
 
 
 def month_start(column: str = "local_timestamp") -> Column:

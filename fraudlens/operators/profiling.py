@@ -164,3 +164,25 @@ def fraud_legit_share(txns: DataFrame) -> DataFrame:
     return per.select("fraud", "txn_count", pct(F.col("txn_count"), total).alias("share_pct")).orderBy(
         F.col("fraud").asc_nulls_first()
     )
+
+
+# Behavioural means of the fraud/legitimate profile: (output column, input column, places).
+PROFILE_MEANS = [
+    ("avg_amount", "amount", 2),
+    ("avg_ip_risk", "ip_risk_score", 4),
+    ("avg_decline_rate", "decline_rate_30d", 4),
+    ("avg_credit_util", "credit_util_today", 4),
+    ("avg_chargebacks", "chargebacks_365d", 2),
+    ("avg_days_since_last_txn", "days_since_last_txn", 1),
+    ("avg_night_ratio", "night_ratio_30d", 4),
+    ("avg_online_share", "online_share_7d", 4),
+    ("avg_distinct_countries", "distinct_countries_30d", 2),
+    ("avg_device_diversity", "device_diversity_30d", 2),
+    ("avg_mcc_entropy", "mcc_entropy_30d", 4),
+]
+
+
+def fraud_vs_legit_profile(txns: DataFrame) -> DataFrame:
+    """Per label value (NULL its own row): rows and exact means of the behavioural signals."""
+    measures = [count_rows()] + [exact_mean(txns, c, d, name) for name, c, d in PROFILE_MEANS]
+    return aggregate(txns, ["fraud"], measures).orderBy(F.col("fraud").asc_nulls_first())

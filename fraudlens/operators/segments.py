@@ -129,7 +129,7 @@ def fraud_by_weekday(txns: DataFrame) -> DataFrame:
         txns, ["dow_num"], {"dow_num": timeparts.dow_num()}
     )
     return out.select(
-        F.element_at(F.array(*[F.lit(n) for n in timeparts.WEEKDAY_NAMES]), F.col("dow_num")).alias("day_of_week"),
+        timeparts.weekday_name(F.col("dow_num")).alias("day_of_week"),
         "dow_num",
         "txn_count",
         "fraud_count",

@@ -200,3 +200,7 @@ def learned_signal_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fraud_probability_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.fraud_probability_model(card_txns(spark, base_dir))
+
+
+def fraud_vs_legit_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profiling.fraud_vs_legit_profile(card_txns(spark, base_dir))
