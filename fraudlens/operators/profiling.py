@@ -145,8 +145,8 @@ def repeated_import_audit(txns: DataFrame, key: str = "txn_id") -> DataFrame:
     compare equal, a NULL never equals a value), so a hash collision can never merge two rows.
     """
     cols = [c for c in txns.columns if c != key]
-    # The hash covers each column's NULL marker too, so NULL vs value changes it.
-    hashed = txns.withColumn("__h", F.xxhash64(*[F.struct(F.col(c).isNull(), F.col(c)) for c in cols]))
+    # Equal rows always hash alike; rows that merely collide are separated by the exact grouping.
+    hashed = txns.withColumn("__h", F.xxhash64(*cols))
     repeated = hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select("__h")
     candidates = hashed.join(repeated, "__h", "left_semi")
     groups = candidates.groupBy(*cols).agg(
