@@ -158,6 +158,12 @@ def signal_columns(rs: RuleSet) -> list[tuple[str, Column]]:
     return [(s, signal_column(by_signal[s])) for s in rs.signals]
 
 
+def risk_signals(txns: DataFrame, rules: DataFrame, tiers: DataFrame, rule_set: str = "script") -> DataFrame:
+    """Per transaction: the carried columns and the points of every signal, without a total."""
+    rs = load_rule_set(rules, tiers, rule_set)
+    return txns.select(*CARRIED, *[c.alias(name) for name, c in signal_columns(rs)])
+
+
 def score(txns: DataFrame, rs: RuleSet, carried: list[str] | None = None) -> DataFrame:
     """Carried columns, one int column per signal, total_risk_score and risk_tier."""
     carried = CARRIED if carried is None else carried

@@ -147,3 +147,34 @@ def risk_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def risk_tiers(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(base_dir, "risk_tiers"), TIERS_SCHEMA)
+
+
+# CSV layout of raw exports: a header row, quotes escaped by doubling, spaces kept as exported,
+# microsecond timestamps.
+CSV_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def read_export(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Raw export rows from Parquet or CSV files (with a header row), always with the declared schema.
+
+    CSV text is parsed into the declared types by the reader; an unquoted empty field is NULL and
+    a quoted empty field is empty text, so a CSV round trip keeps both.
+    """
+    if fmt == "parquet":
+        return read_parquet(spark, path, EXPORT_SCHEMA)
+    if fmt == "csv":
+        return (spark.read.schema(EXPORT_SCHEMA).options(**CSV_OPTIONS).option("mode", "PERMISSIVE")
+                .option("multiLine", "true").csv(path))
+    raise ValueError(f"unsupported export format {fmt!r}; use 'parquet' or 'csv'")
+
+
+def write_export_csv(raw: DataFrame, path: str) -> None:
+    """Write raw export rows as CSV with a header, the layout :func:`read_export` reads."""
+    raw.write.options(**CSV_OPTIONS).csv(path)

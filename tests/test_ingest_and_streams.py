@@ -129,3 +129,25 @@ def test_stream_late_audit_matches_batch(spark, sf001, landing, scratch):
     late = _batch_typed(spark, sf001).where(timeparts.is_late())
     expect = late.groupBy("export_file").agg(F.count("*").alias("n"), F.count(F.when(F.col("local_timestamp").isNull(), 1)))
     assert as_multiset(out.select("export_file", "late_rows", "null_time_rows").collect()) == as_multiset(expect.collect())
+
+
+def test_csv_round_trip(spark, raw, scratch):
+    from fraudlens.sources.tables import read_export, write_export_csv
+
+    path = os.path.join(scratch, "export_csv")
+    write_export_csv(raw, path)
+    back = read_export(spark, path, "csv")
+    assert back.schema == raw.schema
+    assert as_multiset(back.collect()) == as_multiset(raw.collect())
+    assert as_multiset(ingest.typed_table(back).drop("txn_id").collect()) == \
+        as_multiset(ingest.typed_table(raw).drop("txn_id").collect())
+
+
+def test_load_from_csv(spark, raw, scratch):
+    from fraudlens.sources.tables import write_export_csv
+
+    path = os.path.join(scratch, "export_csv")
+    write_export_csv(raw, path)
+    table = ingest_jobs.load_transactions(spark, path, os.path.join(scratch, "typed"), "csv")
+    assert table.count() == raw.distinct().count()
+    assert table.columns == TXN_COLUMNS

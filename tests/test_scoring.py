@@ -85,3 +85,14 @@ def test_scores_stay_in_range(spark, tables, sf001):
 def test_unknown_rule_set_is_rejected(spark, tables):
     with pytest.raises(ValueError):
         scoring.load_rule_set(*tables, "no_such_set")
+
+
+def test_risk_signals_sum_to_the_score(spark, tables, sf001):
+    from fraudlens.sources.tables import card_txns
+
+    tx = card_txns(spark, sf001)
+    signals = scoring.risk_signals(tx, *tables).collect()
+    totals = {r.txn_id: r.total_risk_score for r in scoring.risk_scores(tx, *tables).collect()}
+    names = [c for c in signals[0].asDict() if c.startswith("s_")]
+    assert len(names) == 13
+    assert all(sum(r[n] for n in names) == totals[r.txn_id] for r in signals)
