@@ -18,6 +18,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fraudlens.functions import timeparts
 from fraudlens.functions.measures import (
     aggregate,
     count_if,
@@ -342,3 +343,31 @@ def score_threshold_curve(txns: DataFrame, rules: DataFrame, tiers: DataFrame,
         pct(F.col("flagged_frauds"), F.col("flagged")).alias("precision_pct"),
         pct(F.col("flagged_frauds"), F.col("__all_frauds")).alias("recall_pct"),
     ).orderBy("rule_set", "threshold")
+
+
+def rule_set_backtest_by_month(txns: DataFrame, rules: DataFrame, tiers: DataFrame,
+                               rule_sets: tuple[str, ...] = ("script", "revised"),
+                               flagged_tiers: tuple[str, ...] = ("HIGH", "CRITICAL")) -> DataFrame:
+    """Per rule set and calendar month: rows, frauds, rows flagged (in ``flagged_tiers``), flagged
+    frauds, precision and recall, to see whether a rule set's hit quality drifts over time.
+
+    Both rule sets are scored in one scan (one row per transaction and rule set) and counted in
+    one aggregation keyed by (rule set, month).
+    """
+    sets = [load_rule_set(rules, tiers, r) for r in rule_sets]
+    per_set = [
+        F.struct(F.lit(rs.name).alias("rule_set"),
+                 tier_column(rs, sum((c for _, c in signal_columns(rs)), F.lit(0))).alias("tier"))
+        for rs in sets
+    ]
+    long = txns.select(timeparts.month_start().alias("month"), "fraud", F.inline(F.array(*per_set)))
+    is_fraud = F.col("fraud") == 1
+    flagged = F.col("tier").isin(list(flagged_tiers))
+    out = aggregate(long, ["rule_set", "month"], [
+        count_rows(), fraud_count(), count_if(flagged, "flagged"), count_if(flagged & is_fraud, "flagged_frauds"),
+    ])
+    return out.select(
+        "rule_set", "month", "txn_count", "fraud_count", "flagged", "flagged_frauds",
+        pct(F.col("flagged_frauds"), F.col("flagged")).alias("precision_pct"),
+        pct(F.col("flagged_frauds"), F.col("fraud_count")).alias("recall_pct"),
+    ).orderBy("rule_set", F.col("month").asc_nulls_first())

@@ -204,3 +204,11 @@ def fraud_probability_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fraud_vs_legit_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.fraud_vs_legit_profile(card_txns(spark, base_dir))
+
+
+def risk_signals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scoring.risk_signals(*_rules(spark, base_dir))
+
+
+def rule_set_backtest_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return scoring.rule_set_backtest_by_month(*_rules(spark, base_dir))
