@@ -29,9 +29,11 @@ COMPARED_FEATURES = [
 def signal_comparison(txns: DataFrame, features: list[str] | None = None) -> DataFrame:
     """Mean of each feature over fraud and legitimate rows, and the relative difference.
 
-    One conditional aggregation computes exact sums and counts for every feature; ``stack``
-    turns them into one row per feature. relative_diff_pct = 100 * (fraud - legit) / legit is
-    taken from the exact, unrounded means as one integer ratio, rounded half away from zero.
+    One conditional aggregation computes exact sums and counts for every feature in a single
+    pass; the one-row result is then unpivoted into one row per feature, every sum brought to a
+    common decimal scale, so the rounding expressions are generated once rather than once per
+    feature. relative_diff_pct = 100 * (fraud - legit) / legit is taken from the exact, unrounded
+    means as one integer ratio, rounded half away from zero.
     """
     features = features or COMPARED_FEATURES
     is_f, is_l = F.col("fraud") == 1, F.col("fraud") == 0
@@ -47,23 +49,28 @@ def signal_comparison(txns: DataFrame, features: list[str] | None = None) -> Dat
             sl.alias(f"sl{i}"), F.count(F.when(is_l, F.col(c))).alias(f"nl{i}"),
         ]
     wide = txns.agg(*aggs)
-    rows = []
-    for i, c in enumerate(features):
-        s = scales[c]
-        sf, nf, sl, nl = (F.col(f"{p}{i}") for p in ("sf", "nf", "sl", "nl"))
-        num = (sf * _exact_int(nl) - sl * _exact_int(nf)) * F.lit(100).cast("decimal(38,0)")
-        den = sl * _exact_int(nf)
-        signed_num = F.when(den < 0, -num).otherwise(num)
-        rel = F.when((nf > 0) & (nl > 0) & (sl != 0), half_up(signed_num, 0, F.abs(den), 2))
-        diff = (sf / _exact_int(nf) - sl / _exact_int(nl)) / F.lit(10**s)
-        rows.append(F.struct(
-            F.lit(c).alias("signal"),
-            half_up(sf, s, nf, 4).alias("fraud_mean"),
-            half_up(sl, s, nl, 4).alias("legit_mean"),
-            rel.alias("relative_diff_pct"),
-            F.abs(diff).cast("double").alias("abs_diff"),
-        ))
-    long = wide.select(F.inline(F.array(*rows)))
+    scale = max(scales.values())
+
+    def rescaled(col: str, c: str) -> Column:
+        return _exact_int(F.col(col) * F.lit(10 ** (scale - scales[c])).cast("decimal(38,0)"))
+
+    per_feature = wide.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("signal"), rescaled(f"sf{i}", c).alias("sf"), F.col(f"nf{i}").alias("nf"),
+                 rescaled(f"sl{i}", c).alias("sl"), F.col(f"nl{i}").alias("nl"))
+        for i, c in enumerate(features)])))
+    sf, nf, sl, nl = (F.col(p) for p in ("sf", "nf", "sl", "nl"))
+    num = (sf * _exact_int(nl) - sl * _exact_int(nf)) * F.lit(100).cast("decimal(38,0)")
+    den = sl * _exact_int(nf)
+    signed_num = F.when(den < 0, -num).otherwise(num)
+    rel = F.when((nf > 0) & (nl > 0) & (sl != 0), half_up(signed_num, 0, F.abs(den), 2))
+    diff = (sf / _exact_int(nf) - sl / _exact_int(nl)) / F.lit(10**scale)
+    long = per_feature.select(
+        "signal",
+        half_up(sf, scale, nf, 4).alias("fraud_mean"),
+        half_up(sl, scale, nl, 4).alias("legit_mean"),
+        rel.alias("relative_diff_pct"),
+        F.abs(diff).cast("double").alias("abs_diff"),
+    )
     return long.orderBy(F.col("abs_diff").desc_nulls_last(), "signal").drop("abs_diff")
 
 

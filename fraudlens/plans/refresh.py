@@ -6,6 +6,7 @@ read back from storage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +31,22 @@ def score_and_store(spark: SparkSession, base_dir: str) -> DataFrame:
                         fresh_path(spark, "scored_txns"))
 
 
-def refresh_dashboard(spark: SparkSession, txns: DataFrame, rules: DataFrame, tiers: DataFrame, root: str) -> DataFrame:
-    """Write every dashboard table under ``root``; returns one row per table: name, rows, path."""
-    written = []
-    for name, table in dashboard.dashboard_tables(txns, rules, tiers).items():
-        path = store.join_path(root, name)
-        table.write.parquet(path)
-        written.append((name, path))
+def refresh_dashboard(spark: SparkSession, txns: DataFrame, rules: DataFrame, tiers: DataFrame, root: str,
+                      parallel: int = 4) -> DataFrame:
+    """Write every dashboard table under ``root``; returns one row per table: name, rows, path.
+
+    The tables are independent small aggregations, so up to ``parallel`` of their jobs are
+    submitted at once and share the executors instead of running one after another.
+    """
+    tables = dashboard.dashboard_tables(txns, rules, tiers)
+    written = [(name, store.join_path(root, name)) for name in tables]
+
+    def write(item: tuple[str, str]) -> None:
+        name, path = item
+        tables[name].write.parquet(path)
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, written))
     counts = [spark.read.parquet(p).agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(n).alias("table_name"), "rows", F.lit(p).alias("path")) for n, p in written]
     return reduce(DataFrame.unionByName, counts)
