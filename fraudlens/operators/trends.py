@@ -113,3 +113,42 @@ def exposure_pareto_merchants(txns: DataFrame) -> DataFrame:
         F.col("row_number").cast("bigint").alias("exposure_rank"),
         pct(F.col("running_total"), F.col("grand_total")).alias("cumulative_share_pct"),
     ).orderBy("exposure_rank")
+
+
+def merchant_category_drift(txns: DataFrame) -> DataFrame:
+    """Month-over-month change of the fraud rate per merchant category, largest movers first.
+
+    One row per category (NULL its own category) and calendar month with rows; rows without a
+    timestamp have no month and are left out. ``prev_fraud_rate_pct`` is the category's rate in
+    the calendar month just before, NULL when it had no rows then. ``rate_change_pp`` is the
+    exact difference of the two unrounded rates in percentage points, rounded half-up to two
+    places, so it never inherits the rounding of either rate. The window that finds the previous
+    month runs over the aggregated rows (categories times months), never over transactions.
+    """
+    monthly = aggregate(
+        txns.where(F.col("local_timestamp").isNotNull()).withColumn("month", timeparts.month_start()),
+        ["mcc", "month"], [count_rows(), fraud_count()],
+    )
+    by_month = Window.partitionBy("mcc").orderBy("month")
+    prev_month = F.lag("month").over(by_month)
+    consecutive = prev_month == F.add_months(F.col("month"), -1)
+    with_prev = monthly.select(
+        "mcc", "month", "txn_count", "fraud_count",
+        F.when(consecutive, F.lag("txn_count").over(by_month)).alias("prev_txn_count"),
+        F.when(consecutive, F.lag("fraud_count").over(by_month)).alias("prev_fraud_count"),
+    )
+    n1, f1 = F.col("txn_count"), F.col("fraud_count")
+    n0, f0 = F.col("prev_txn_count"), F.col("prev_fraud_count")
+    wide = "decimal(38,0)"
+    # 100 * (f1/n1 - f0/n0) = 100 * (f1*n0 - f0*n1) / (n1*n0), in exact integers.
+    change_num = (f1.cast(wide) * n0.cast(wide) - f0.cast(wide) * n1.cast(wide)) * F.lit(100).cast(wide)
+    out = with_prev.select(
+        "mcc", "month", "txn_count", "fraud_count",
+        pct(f1, n1).alias("fraud_rate_pct"),
+        "prev_txn_count", "prev_fraud_count",
+        pct(f0, n0).alias("prev_fraud_rate_pct"),
+        half_up(change_num, 0, n1.cast(wide) * n0.cast(wide), 2).alias("rate_change_pp"),
+    )
+    return out.orderBy(
+        F.abs("rate_change_pp").desc_nulls_last(), F.col("mcc").asc_nulls_first(), F.col("month").asc()
+    )

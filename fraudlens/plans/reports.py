@@ -207,6 +207,11 @@ def merchant_rank_in_country(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.merchant_rank_in_country(card_txns(spark, base_dir))
 
 
+def merchant_category_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Month-over-month change of the fraud rate per merchant category, largest movers first."""
+    return trends.merchant_category_drift(card_txns(spark, base_dir))
+
+
 def exposure_pareto_merchants(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merchants ranked by fraud exposure with the cumulative share of all exposure."""
     return trends.exposure_pareto_merchants(card_txns(spark, base_dir))

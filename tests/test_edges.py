@@ -186,3 +186,27 @@ def test_repeated_imports_respect_nulls(spark):
             {"device_id": None, "amount": None}, {"device_id": None, "amount": None}]
     out = profiling.repeated_import_audit(txn_rows(spark, rows)).collect()
     assert [(r.first_txn_id, r.copies, r.txn_ids) for r in out] == [(1, 2, [1, 2]), (4, 2, [4, 5])]
+
+
+def test_category_drift_uses_calendar_months_and_exact_change(spark):
+    def month(m, d=3):
+        return dt.datetime(2024, m, d, 12)
+
+    rows = (
+        # 5411: January 1 of 3 fraud, February 0 of 3, April 1 of 1 (March has no rows).
+        [{"mcc": "5411", "local_timestamp": month(1), "fraud": f} for f in (1, 0, 0)]
+        + [{"mcc": "5411", "local_timestamp": month(2), "fraud": 0}] * 3
+        + [{"mcc": "5411", "local_timestamp": month(4), "fraud": 1}]
+        # NULL category is its own series; a row without a timestamp has no month.
+        + [{"mcc": None, "local_timestamp": month(1), "fraud": 0}, {"mcc": None, "local_timestamp": month(2), "fraud": 1}]
+        + [{"mcc": "5411", "local_timestamp": None, "fraud": 1}]
+    )
+    out = trends.merchant_category_drift(txn_rows(spark, rows)).collect()
+    got = [(r.mcc, r.month.month, r.fraud_rate_pct, r.prev_fraud_rate_pct, r.rate_change_pp) for r in out]
+    assert got == [
+        (None, 2, 100.0, 0.0, 100.0),
+        ("5411", 2, 0.0, 33.33, -33.33),
+        (None, 1, 0.0, None, None),
+        ("5411", 1, 33.33, None, None),
+        ("5411", 4, 100.0, None, None),
+    ]
