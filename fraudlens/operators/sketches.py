@@ -40,12 +40,22 @@ def approx_amount_percentiles(txns: DataFrame, accuracy: int = QUANTILE_ACCURACY
     ).orderBy(F.col("scope").desc(), F.col("payment_channel").asc_nulls_first())
 
 
-def approx_distinct_devices_by_merchant(txns: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and HyperLogLog++ estimate of distinct non-NULL devices per merchant."""
+def approx_distinct_devices_by_merchant(txns: DataFrame, lg_k: int = 14) -> DataFrame:
+    """Exact rows and a HyperLogLog estimate of distinct non-NULL devices per merchant.
+
+    The sketch is the DataSketches HLL (``hll_sketch_agg``) with 2**lg_k registers: relative
+    standard error about 1.04 / 2**(lg_k / 2), 0.8% at the default. It starts as a short list of
+    hashed devices and turns into the fixed register array only once a merchant has many
+    devices in a task, so the per-task partial sketch of a long-tail merchant costs a few bytes
+    per device instead of the full register array; a hot merchant's sketch stays bounded by the
+    register array however many rows it has. Partial sketches are merged across tasks after the
+    shuffle.
+    """
     out = txns.groupBy("merchant_id").agg(
         F.count(F.lit(1)).alias("txn_count"),
-        F.approx_count_distinct("device_id", rsd).alias("approx_devices"),
+        F.hll_sketch_agg("device_id", lg_k).alias("__sketch"),
     )
+    out = out.select("merchant_id", "txn_count", F.hll_sketch_estimate("__sketch").alias("approx_devices"))
     return out.orderBy(F.col("merchant_id").asc_nulls_first())
 
 

@@ -62,6 +62,29 @@ def test_approx_distinct_devices_within_bound(txns):
         assert abs(r.approx_devices - e) <= (2 if e < 40 else 0.05 * e)
 
 
+def test_approx_distinct_devices_with_a_hot_merchant_across_tasks(spark):
+    # One merchant holds a third of the rows and 40,000 devices spread over 16 partitions; one
+    # has only NULL devices, one repeats three devices, and the NULL merchant is its own row.
+    hot = spark.range(120_000).select(F.lit("M1").alias("merchant_id"), (F.col("id") % 40_000).cast("string").alias("device_id"))
+    tail = spark.range(240_000).select(
+        F.concat(F.lit("T"), (F.col("id") % 3000).cast("string")).alias("merchant_id"),
+        F.concat(F.lit("d"), (F.col("id") % 7).cast("string")).alias("device_id"),
+    )
+    odd = spark.createDataFrame(
+        [("M2", None), ("M2", None), ("M3", "a"), ("M3", "b"), ("M3", "c"), ("M3", "a"), (None, "x"), (None, None)],
+        "merchant_id string, device_id string",
+    )
+    df = hot.unionByName(tail).unionByName(odd).repartition(16)
+    exact = {r.merchant_id: (r.n, r.c) for r in df.groupBy("merchant_id").agg(
+        F.count("*").alias("n"), F.countDistinct("device_id").alias("c")).collect()}
+    got = {r.merchant_id: (r.txn_count, r.approx_devices) for r in sketches.approx_distinct_devices_by_merchant(df).collect()}
+    assert got.keys() == exact.keys()
+    for m, (n, c) in exact.items():
+        assert got[m][0] == n
+        assert abs(got[m][1] - c) <= (2 if c < 40 else 0.05 * c)
+    assert got["M2"][1] == 0 and got["M3"][1] == 3 and got[None][1] == 1
+
+
 def test_heavy_merchants_guarantee(txns):
     n = txns.count()
     exact = {r.merchant_id: r.c for r in txns.where("merchant_id IS NOT NULL").groupBy("merchant_id").agg(F.count("*").alias("c")).collect()}
