@@ -1,15 +1,12 @@
 """Fraud rings: connected components of the device-merchant graph of fraudulent transactions.
 
 Nodes are devices and merchants; each fraud row joins its device and merchant. Components are
-found by min-label propagation on the bipartite graph, all in DataFrames: every round, each
-merchant takes the smallest label of its devices and each device the smallest label of its
-merchants (two joins and two grouped ``min`` aggregates with map-side partial aggregation). A
-device's label starts as its own id, so a component's final label is its smallest device id.
-
-Rounds repeat until no label changes; the label table is checkpointed every round so lineage
-stays short and a lost executor recomputes at most one round. A hub merchant joined to many
-devices is a hot join key; adaptive execution splits it (skew join) or broadcasts the label
-side when it is small.
+found with alternating large-star and small-star steps over the edge table, all in DataFrames,
+until each component is a star around its smallest device, whose id labels the component.
+
+The edge table is checkpointed after every step so lineage stays short and a lost executor
+recomputes at most one step. A hub merchant joined to many devices is a hot join key; adaptive
+execution splits it (skew join).
 """
 
 from __future__ import annotations
@@ -28,22 +25,61 @@ def fraud_edges(txns: DataFrame) -> DataFrame:
     )
 
 
-def device_components(edges: DataFrame) -> DataFrame:
-    """(device_id, label): each device's component label, the smallest device id in the component."""
+def _large_star(links: DataFrame) -> DataFrame:
+    """Every node links its larger neighbours to the smallest node among itself and its neighbours."""
+    smallest = links.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("low"))
+    joined = links.join(smallest, links["lo"] == smallest["node"], "left")
+    # Edge (hi, lo): lo's larger neighbour hi moves to min(lo, lo's smaller neighbours).
+    return joined.select("hi", F.coalesce(F.least("lo", "low"), F.col("lo")).alias("lo")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Every node links itself and its smaller neighbours to the smallest of them."""
+    smallest = links.groupBy(F.col("hi").alias("node")).agg(F.min("lo").alias("low"))
+    joined = links.join(smallest, links["hi"] == smallest["node"])
+    moved = joined.select(
+        F.explode(F.array(F.col("hi"), F.col("lo"))).alias("hi"), F.col("low").alias("lo")
+    )
+    return moved.where(F.col("hi") != F.col("lo")).distinct()
+
+
+def _is_star_forest(links: DataFrame) -> bool:
+    """True when every leaf links to exactly one centre and no centre is also a leaf."""
+    centres = links.select(F.col("lo").alias("node"))
+    if centres.join(links.select(F.col("hi").alias("node")), "node", "left_semi").limit(1).count() > 0:
+        return False
+    return links.groupBy("hi").count().where(F.col("count") > 1).limit(1).count() == 0
+
+
+def device_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """(device_id, label): each device's component label, the smallest device id in the component.
+
+    Alternating large-star and small-star steps (Kiveris et al., "Connected Components in
+    MapReduce and Beyond", 2014) turn every component into a star around its smallest node in a
+    number of rounds logarithmic in the component's size, whatever its diameter or node order.
+    Nodes are tagged so that every device sorts before every merchant; each edge is kept as
+    (larger node, smaller node). Each step is one grouped ``min`` (partially aggregated
+    map-side), one join on a node and a ``distinct``; a hub node is a hot join key that adaptive
+    execution splits. The edge table is checkpointed after every step, and the loop stops once
+    every component is a star: each leaf links to one centre and no centre is a leaf. ``max_rounds`` only serves
+    tests that count rounds; None runs to the fixed point.
+    """
     checkpoint_dir(edges.sparkSession)
-    links = edges.select("device_id", "merchant_id").checkpoint(eager=True)
-    labels = links.select("device_id").distinct().withColumn("label", F.col("device_id")).checkpoint(eager=True)
-    while True:
-        merchant_label = links.join(labels, "device_id").groupBy("merchant_id").agg(F.min("label").alias("label"))
-        reached = links.join(merchant_label, "merchant_id").groupBy("device_id").agg(F.min("label").alias("reached"))
-        updated = labels.join(reached, "device_id", "left").select(
-            "device_id", F.least(F.col("label"), F.coalesce(F.col("reached"), F.col("label"))).alias("label"),
-            (F.col("reached") < F.col("label")).alias("__changed"),
-        ).checkpoint(eager=True)
-        changed = updated.where(F.col("__changed")).limit(1).count()
-        labels = updated.drop("__changed")
-        if changed == 0:
-            return labels
+    links = edges.select(
+        F.concat(F.lit("m"), F.col("merchant_id")).alias("hi"), F.concat(F.lit("d"), F.col("device_id")).alias("lo")
+    ).distinct().checkpoint(eager=True)
+    rounds = 0
+    while max_rounds is None or rounds < max_rounds:
+        rounds += 1
+        links = _large_star(links).checkpoint(eager=True)
+        links = _small_star(links).checkpoint(eager=True)
+        if _is_star_forest(links):
+            break
+    devices = edges.select("device_id").distinct()
+    leaves = links.where(F.col("hi").startswith("d")).select(
+        F.expr("substring(hi, 2)").alias("device_id"), F.expr("substring(lo, 2)").alias("label")
+    )
+    return devices.join(leaves, "device_id", "left").select("device_id", F.coalesce("label", "device_id").alias("label"))
 
 
 def fraud_ring_components(txns: DataFrame, min_devices: int = 2) -> DataFrame:

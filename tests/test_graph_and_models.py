@@ -63,6 +63,38 @@ def test_components_match_union_find(spark, sf01):
     assert out == _expected(rows)
 
 
+def _chain(spark, names):
+    # A path device0 - m0 - device1 - m1 - ... : one component whose diameter is the path length.
+    pairs = [(names[i], f"m{i:04d}") for i in range(len(names) - 1)] + [(names[i + 1], f"m{i:04d}") for i in range(len(names) - 1)]
+    return spark.createDataFrame(pairs, "device_id string, merchant_id string")
+
+
+def test_long_chain_converges_in_few_rounds(spark):
+    names = [f"d{i:04d}" for i in range(256)]
+    # Propagating the smallest label one hop per round would take 255 rounds; the star steps
+    # need a number of rounds logarithmic in the chain's length.
+    labels = graph.device_components(_chain(spark, names), max_rounds=12).collect()
+    assert len(labels) == 256 and {r.label for r in labels} == {"d0000"}
+
+
+def test_shuffled_chain_and_hub_match_union_find(spark):
+    import random
+
+    names = [f"d{i:04d}" for i in range(120)]
+    random.Random(11).shuffle(names)
+    chain = _chain(spark, names)
+    # A hub merchant shared by 200 devices, and a separate pair.
+    hub = spark.createDataFrame([(f"h{i:03d}", "hub") for i in range(200)] + [("x1", "solo"), ("x2", "solo")],
+                                "device_id string, merchant_id string")
+    edges = chain.unionByName(hub)
+    labels = {r.device_id: r.label for r in graph.device_components(edges, max_rounds=12).collect()}
+    expect = {}
+    for comp in _union_find([(r.device_id, r.merchant_id) for r in edges.collect()]):
+        devices = sorted(x for k, x in comp if k == "d")
+        expect.update({d: devices[0] for d in devices})
+    assert labels == expect
+
+
 def _newton_logit(x, y, iters=50):
     x = np.hstack([np.ones((len(x), 1)), x])
     w = np.zeros(x.shape[1])
