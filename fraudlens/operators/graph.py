@@ -44,11 +44,13 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(links: DataFrame) -> bool:
-    """True when every leaf links to exactly one centre and no centre is also a leaf."""
-    centres = links.select(F.col("lo").alias("node"))
-    if centres.join(links.select(F.col("hi").alias("node")), "node", "left_semi").limit(1).count() > 0:
-        return False
-    return links.groupBy("hi").count().where(F.col("count") > 1).limit(1).count() == 0
+    """True when every leaf links to exactly one centre and no centre is also a leaf (one pass)."""
+    ends = links.select(F.col("hi").alias("node"), F.lit(1).alias("as_leaf"), F.lit(0).alias("as_centre")).unionByName(
+        links.select(F.col("lo").alias("node"), F.lit(0).alias("as_leaf"), F.lit(1).alias("as_centre"))
+    )
+    per_node = ends.groupBy("node").agg(F.sum("as_leaf").alias("centres"), F.max("as_centre").alias("is_centre"))
+    broken = per_node.where((F.col("centres") > 1) | ((F.col("centres") > 0) & (F.col("is_centre") == 1)))
+    return broken.limit(1).count() == 0
 
 
 def device_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
