@@ -149,6 +149,9 @@ def repeated_import_audit(txns: DataFrame, key: str = "txn_id") -> DataFrame:
     hashed = txns.withColumn("__h", F.xxhash64(*cols))
     repeated = hashed.groupBy("__h").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select("__h")
     candidates = hashed.join(repeated, "__h", "left_semi")
+    # The grouping shuffles again rather than reusing the join's partitioning on the hash: with a
+    # shuffle after it, adaptive execution may split a hot hash across tasks (skew join), and the
+    # map-side partial aggregate then collapses that group of copies before the final merge.
     groups = candidates.groupBy(*cols).agg(
         F.min(key).alias("first_txn_id"),
         F.count(F.lit(1)).alias("copies"),
