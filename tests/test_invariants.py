@@ -67,3 +67,18 @@ def test_reports_prune_columns(txns):
 def test_rank_in_channel_limits_before_the_shuffle(txns):
     plan = trends.fraud_amount_rank_in_channel(txns)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan
+
+
+def test_distinct_devices_merge_sketches_not_rows(txns):
+    from fraudlens.operators import sketches
+
+    plan = sketches.approx_distinct_devices_by_merchant(txns)._jdf.queryExecution().executedPlan().toString()
+    # The sketch is built map-side and only partial sketches cross the one shuffle.
+    assert "partial_hll_sketch_agg" in plan and plan.count("Exchange hashpartitioning") == 1
+
+
+def test_category_drift_windows_over_aggregates(txns):
+    plan = trends.merchant_category_drift(txns)._jdf.queryExecution().executedPlan().toString()
+    window_at = plan.index("Window [")
+    # The partial aggregate sits below the window, so the window sees one row per category and month.
+    assert "partial_count" in plan[window_at:] and "IsNotNull(local_timestamp)" in plan
