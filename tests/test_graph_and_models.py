@@ -95,6 +95,11 @@ def test_shuffled_chain_and_hub_match_union_find(spark):
     assert labels == expect
 
 
+def test_no_fraud_rows_give_no_components(spark):
+    rows = [{"device_id": "d1", "merchant_id": "m1", "fraud": 0}, {"device_id": "d2", "merchant_id": "m1", "fraud": None}]
+    assert graph.fraud_ring_components(txn_rows(spark, rows)).count() == 0
+
+
 def _newton_logit(x, y, iters=50):
     x = np.hstack([np.ones((len(x), 1)), x])
     w = np.zeros(x.shape[1])
