@@ -53,30 +53,38 @@ def _is_star_forest(links: DataFrame) -> bool:
     return broken.limit(1).count() == 0
 
 
-def device_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
-    """(device_id, label): each device's component label, the smallest device id in the component.
+def star_forest(links: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """Turn links (``hi``, ``lo``; hi > lo) into stars: one row per node and its component's smallest node.
 
     Alternating large-star and small-star steps (Kiveris et al., "Connected Components in
-    MapReduce and Beyond", 2014) turn every component into a star around its smallest node in a
-    number of rounds logarithmic in the component's size, whatever its diameter or node order.
-    Nodes are tagged so that every device sorts before every merchant; each edge is kept as
-    (larger node, smaller node). Each step is one grouped ``min`` (partially aggregated
+    MapReduce and Beyond", 2014) take a number of rounds logarithmic in the component's size,
+    whatever its diameter or node order. Each step is one grouped ``min`` (partially aggregated
     map-side), one join on a node and a ``distinct``; a hub node is a hot join key that adaptive
-    execution splits. The edge table is checkpointed after every step, and the loop stops once
-    every component is a star: each leaf links to one centre and no centre is a leaf. ``max_rounds`` only serves
-    tests that count rounds; None runs to the fixed point.
+    execution splits. The links are checkpointed after every step, and the loop stops once every
+    component is a star: each leaf links to one centre and no centre is a leaf. The smallest nodes
+    themselves have no row. ``max_rounds`` only serves tests that count rounds.
     """
-    checkpoint_dir(edges.sparkSession)
-    links = edges.select(
-        F.concat(F.lit("m"), F.col("merchant_id")).alias("hi"), F.concat(F.lit("d"), F.col("device_id")).alias("lo")
-    ).distinct().checkpoint(eager=True)
+    checkpoint_dir(links.sparkSession)
+    links = links.distinct().checkpoint(eager=True)
     rounds = 0
     while max_rounds is None or rounds < max_rounds:
+        if _is_star_forest(links):
+            break
         rounds += 1
         links = _large_star(links).checkpoint(eager=True)
         links = _small_star(links).checkpoint(eager=True)
-        if _is_star_forest(links):
-            break
+    return links
+
+
+def device_components(edges: DataFrame, max_rounds: int | None = None) -> DataFrame:
+    """(device_id, label): each device's component label, the smallest device id in the component.
+
+    Nodes are tagged so that every device sorts before every merchant; each edge is kept as
+    (larger node, smaller node).
+    """
+    links = star_forest(edges.select(
+        F.concat(F.lit("m"), F.col("merchant_id")).alias("hi"), F.concat(F.lit("d"), F.col("device_id")).alias("lo")
+    ), max_rounds)
     devices = edges.select("device_id").distinct()
     leaves = links.where(F.col("hi").startswith("d")).select(
         F.expr("substring(hi, 2)").alias("device_id"), F.expr("substring(lo, 2)").alias("label")
@@ -86,7 +94,8 @@ def device_components(edges: DataFrame, max_rounds: int | None = None) -> DataFr
 
 def fraud_ring_components(txns: DataFrame, min_devices: int = 2) -> DataFrame:
     """One row per component with at least ``min_devices`` devices: id, sizes, fraud rows and amount."""
-    edges = fraud_edges(txns)
+    checkpoint_dir(txns.sparkSession)
+    edges = fraud_edges(txns).checkpoint(eager=True)
     labels = device_components(edges)
     labelled = edges.join(labels, "device_id")
     out = labelled.groupBy(F.col("label").alias("component_id")).agg(

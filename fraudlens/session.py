@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -25,29 +24,35 @@ def build_session(master: str = "local[*]", app: str = "fraudlens", conf: dict[s
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``, registered as the checkpoint folder.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``, the same for every application with the setting.
 
-    On a cluster the setting must name shared storage. Only a local-mode session without the
-    setting gets a fresh folder of its own under the system temporary directory.
+    Tables, ledgers and stream checkpoints live here, so a restarted application finds them again.
+    (Spark's own checkpoint folder is a new random folder inside it per application.) On a cluster
+    the setting must name shared storage. Only a local-mode session without the setting gets a
+    fresh folder of its own under the system temporary directory.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
         configured = tempfile.mkdtemp(prefix="fraudlens-ckpt-")
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+        spark.conf.set("spark.checkpoint.dir", configured)
+    return configured.rstrip("/")
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """Register the shared folder for ``DataFrame.checkpoint`` and return this application's part of it."""
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(spark))
+    return sc.getCheckpointDir()
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared folder, for tables that jobs write and read back."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, "tables", *parts) if "://" not in base else "/".join([base.rstrip("/"), "tables", *parts])
+    return "/".join([shared_dir(spark), "tables", *parts])
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
