@@ -22,8 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 CACHE_SCHEMA = "digest binary, n_tokens long"
-#: Words whose counts a task remembers before it starts afresh.
-REMEMBERED_WORDS = 500_000
+#: Words whose counts a worker process remembers from task to task (about 150 bytes each).
+REMEMBERED_WORDS = 1_000_000
 _ENCODED_TOGETHER = 2_000
 
 
@@ -51,32 +51,39 @@ def _splits_at_spaces(tokenizer) -> bool:
     )
 
 
-def count_tokens(texts: list[str], content: bytes, known: dict[str, int] | None = None) -> list[int]:
+@cache
+def _remembered(content: bytes) -> dict[str, int]:
+    """Counts of the words this worker process has met; the first ones met include the frequent ones."""
+    return {}
+
+
+def count_tokens(texts: list[str], content: bytes) -> list[int]:
     """Token counts without special tokens around the text.
 
     Byte-level vocabularies split before a lone space between two words, so a text is counted as
-    the sum over its words, each encoded once and remembered in ``known``.
+    the sum over its words, each encoded once and then remembered.
     """
     tokenizer = _tokenizer(content)
     if not _splits_at_spaces(tokenizer):
         return [len(tokenizer.encode(text, add_special_tokens=False).ids) for text in texts]
-    known = {} if known is None else known
+    known = _remembered(content)
     pieces = [re.split(r"(?<=\S)(?= \S)", text) for text in texts]
     new = list({piece for own in pieces for piece in own if piece not in known})
+    counts = {}
     for start in range(0, len(new), _ENCODED_TOGETHER):
         part = new[start : start + _ENCODED_TOGETHER]
-        known.update(zip(part, map(len, tokenizer.encode_batch_fast(part, add_special_tokens=False))))
-    return [sum(map(known.__getitem__, own)) for own in pieces]
+        counts.update(zip(part, map(len, tokenizer.encode_batch_fast(part, add_special_tokens=False))))
+    if len(known) + len(counts) <= REMEMBERED_WORDS:
+        known.update(counts)
+        return [sum(map(known.__getitem__, own)) for own in pieces]
+    return [sum([known[piece] if piece in known else counts[piece] for piece in own]) for own in pieces]
 
 
 def _encode(batches: Iterator[pa.RecordBatch], content: bytes) -> Iterator[pa.RecordBatch]:
-    known: dict[str, int] = {}
     for batch in batches:
-        for start in range(0, batch.num_rows, 100):
-            rows = batch.slice(start, 100)
-            if len(known) > REMEMBERED_WORDS:
-                known.clear()
-            counts = count_tokens(rows.column("text").fill_null("").to_pylist(), content, known)
+        for start in range(0, batch.num_rows, 500):
+            rows = batch.slice(start, 500)
+            counts = count_tokens(rows.column("text").fill_null("").to_pylist(), content)
             yield pa.record_batch({"digest": rows.column("digest"), "n_tokens": pa.array(counts, pa.int64())})
 
 
