@@ -53,8 +53,6 @@ SIGNAL_ORDER = [
 # Columns carried in front of the signals in a scored table.
 CARRIED = ["txn_id", "fraud", "amount", "payment_channel", "auth_result"]
 
-MAX_RULES = 10_000
-
 
 @dataclass(frozen=True)
 class Rule:
@@ -88,10 +86,8 @@ class RuleSet:
 
 
 def load_rule_set(rules: DataFrame, tiers: DataFrame, rule_set: str) -> RuleSet:
-    """Read one rule set and its tiers from the rule and tier tables (bounded configuration)."""
-    rows = rules.where(F.col("rule_set") == rule_set).limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule set {rule_set!r} has more than {MAX_RULES} rules")
+    """Read one rule set and its tiers from the rule and tier tables, whole: they are configuration."""
+    rows = rules.where(F.col("rule_set") == rule_set).collect()
     if not rows:
         raise ValueError(f"rule set {rule_set!r} is not in the rule table")
     parsed = {
@@ -101,7 +97,7 @@ def load_rule_set(rules: DataFrame, tiers: DataFrame, rule_set: str) -> RuleSet:
         )
         for r in rows
     }
-    tier_rows = tiers.where(F.col("rule_set") == rule_set).limit(MAX_RULES + 1).collect()
+    tier_rows = tiers.where(F.col("rule_set") == rule_set).collect()
     tier_map = {t["tier"]: int(t["min_score"]) for t in tier_rows}
     ordered = tuple(sorted(tier_map.items(), key=lambda kv: (-kv[1], kv[0])))
     return RuleSet(rule_set, tuple(sorted(parsed.values(), key=lambda r: (r.signal, r.seq))), ordered)

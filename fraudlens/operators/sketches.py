@@ -22,17 +22,17 @@ QUANTILE_ACCURACY = 10_000
 def approx_amount_percentiles(txns: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Approximate median and 95th percentile of amounts per payment channel and overall.
 
-    ``rollup`` gives the per-channel groups and the grand total from one scan; the grouping id
-    tells the total row apart from a NULL channel. percentile_approx keeps a Greenwald-Khanna
-    summary per group whose returned value is an input value within n / accuracy ranks.
+    The total is an aggregate of its own, so an empty table still has its row. percentile_approx
+    keeps a Greenwald-Khanna summary per group whose returned value is an input value within
+    n / accuracy ranks.
     """
-    out = txns.rollup("payment_channel").agg(
-        F.grouping_id().alias("__gid"),
-        F.count("amount").alias("n"),
-        F.percentile_approx("amount", [0.5, 0.95], accuracy).alias("__q"),
+    measures = [F.count("amount").alias("n"), F.percentile_approx("amount", [0.5, 0.95], accuracy).alias("__q")]
+    channels = txns.groupBy("payment_channel").agg(*measures).withColumn("scope", F.lit("channel"))
+    total = txns.agg(*measures).select(
+        F.lit(None).cast("string").alias("payment_channel"), "n", "__q", F.lit("all").alias("scope")
     )
-    return out.select(
-        F.when(F.col("__gid") == 1, F.lit("all")).otherwise(F.lit("channel")).alias("scope"),
+    return channels.unionByName(total).select(
+        "scope",
         "payment_channel",
         "n",
         F.col("__q")[0].cast("double").alias("approx_median"),

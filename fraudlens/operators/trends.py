@@ -50,8 +50,8 @@ def fraud_amount_rank_in_channel(txns: DataFrame, top: int = 50) -> DataFrame:
     with a smaller amount (NULL smallest), 0 when n = 1, rounded half-up to 1 place.
 
     Within a channel the rank grows with the amount, so only a channel's ``top`` largest
-    amounts can be returned. ``rank() <= top`` over the descending amount lets Spark keep a
-    per-partition top-k before the shuffle; each candidate's ascending rank is then n minus the
+    amounts can be returned. ``row_number() <= top`` over the full output order lets Spark keep a
+    per-partition top-k before the shuffle, however many rows tie; each candidate's ascending rank is then n minus the
     rows at or above its amount. Channel counts and means come from a separate aggregate.
     """
     frauds = txns.where(F.col("fraud") == 1).select("txn_id", "payment_channel", "amount", "fraud")
@@ -59,9 +59,13 @@ def fraud_amount_rank_in_channel(txns: DataFrame, top: int = 50) -> DataFrame:
         count_rows("__n"), exact_mean(frauds, "amount", 2, "channel_avg_amount"),
     ])
     desc = Window.partitionBy("payment_channel").orderBy(F.col("amount").desc_nulls_last())
-    cand = frauds.withColumn("__rank_desc", F.rank().over(desc)).where(F.col("__rank_desc") <= top)
-    ties = Window.partitionBy("payment_channel", "amount")
-    cand = cand.withColumn("__ties", F.count(F.lit(1)).over(ties))
+    full = Window.partitionBy("payment_channel").orderBy(F.col("amount").desc_nulls_last(), "txn_id")
+    cand = frauds.withColumn("__row", F.row_number().over(full)).where(F.col("__row") <= top)
+    cand = cand.withColumn("__rank_desc", F.rank().over(desc))
+    ties = frauds.groupBy(F.col("payment_channel").alias("__c"), F.col("amount").alias("__a")).agg(
+        F.count(F.lit(1)).alias("__ties")
+    )
+    cand = cand.join(ties, F.col("payment_channel").eqNullSafe(F.col("__c")) & F.col("amount").eqNullSafe(F.col("__a")))
     joined = cand.join(stats, cand["payment_channel"].eqNullSafe(stats["payment_channel"])).drop(stats["payment_channel"])
     smaller = F.when(
         F.col("amount").isNull(), F.lit(0)
@@ -83,13 +87,17 @@ def merchant_rank_in_country(txns: DataFrame, min_txns: int = 30, top: int | Non
 
     The limit is global, ordered by country, rank and merchant, so later countries may be cut
     off; ``top=None`` returns every country. A row ranked above ``top`` has at least ``top`` rows
-    of its own country before it, so ranks are cut at ``top`` inside the window first.
+    of its own country before it, so each country is cut to its first ``top`` rows before ranking,
+    however many merchants tie.
     """
     pairs = aggregate(txns, ["merchant_country", "merchant_id"], rate_measures()).where(F.col("txn_count") > min_txns)
     w = Window.partitionBy("merchant_country").orderBy(F.col("fraud_rate_pct").desc_nulls_last())
-    ranked = pairs.withColumn("rank_in_country", F.rank().over(w).cast("bigint"))
     if top is not None:
-        ranked = ranked.where(F.col("rank_in_country") <= top)
+        full = Window.partitionBy("merchant_country").orderBy(
+            F.col("fraud_rate_pct").desc_nulls_last(), F.col("merchant_id").asc_nulls_first()
+        )
+        pairs = pairs.withColumn("__row", F.row_number().over(full)).where(F.col("__row") <= top).drop("__row")
+    ranked = pairs.withColumn("rank_in_country", F.rank().over(w).cast("bigint"))
     out = ranked.orderBy(
         F.col("merchant_country").asc_nulls_first(), "rank_in_country", F.col("merchant_id").asc_nulls_first()
     )

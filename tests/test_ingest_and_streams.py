@@ -90,10 +90,10 @@ def test_stream_ingest_restarts_without_repeats(spark, sf001, landing, scratch):
     again = export_stream.stream_export_ingest(spark, landing, work)
     assert first.count() == again.count() == _batch_typed(spark, sf001).count()
     assert again.select("txn_id").distinct().count() == again.count()
-    # A new file landing later is picked up after the restart.
+    # The same rows landing again in a new file change nothing.
     shutil.copy(os.path.join(sf001, "txn_export.parquet"), os.path.join(landing, "txn_export_part2.parquet"))
     grown = export_stream.stream_export_ingest(spark, landing, work)
-    assert grown.count() == 2 * first.count()
+    assert grown.count() == first.count()
     assert grown.select("txn_id").distinct().count() == grown.count()
 
 
@@ -124,6 +124,45 @@ def test_stream_alerts_match_batch_and_do_not_repeat(spark, sf001, landing, scra
     assert first == again == expect
 
 
+def test_alerts_do_not_depend_on_landing_order(spark, sf001, scratch):
+    rules, tiers = risk_rules(spark, sf001), risk_tiers(spark, sf001)
+    raw = txn_export(spark, sf001)
+    latest = raw.agg(F.max("exported_at")).first()[0]
+    landing, work = os.path.join(scratch, "landing"), os.path.join(scratch, "ordered")
+    # The rows themselves, moved a day back, stand for a file that was exported earlier but lands later.
+    earlier = raw.withColumn("exported_at", F.col("exported_at") - F.expr("interval 1 day")).withColumn("export_file", F.lit("earlier"))
+    raw.where(F.col("exported_at") == latest).write.parquet(os.path.join(landing, "a"))
+    counts = [export_stream.stream_critical_alerts(spark, os.path.join(landing, "*"), work, rules, tiers).count()]
+    earlier.write.parquet(os.path.join(landing, "b"))
+    counts.append(export_stream.stream_critical_alerts(spark, os.path.join(landing, "*"), work, rules, tiers).count())
+    rs = scoring.load_rule_set(rules, tiers, "script")
+    both = ingest.typed_export(raw.where(F.col("exported_at") == latest).unionByName(earlier))
+    expect = scoring.score_with(both, rs, {"a": F.lit(1)}).where(F.col("risk_tier") == "CRITICAL").count()
+    assert counts[1] == expect > counts[0]
+
+
+def test_streams_over_an_empty_landing_folder(spark, scratch):
+    landing = os.path.join(scratch, "nothing")
+    os.makedirs(landing)
+    assert export_stream.stream_hourly_channel_rates(spark, landing, os.path.join(scratch, "h")).count() == 0
+    assert tuple(export_stream.stream_running_kpis(spark, landing, os.path.join(scratch, "k")).first()) == (0, 0, None, None, 0.0, 0)
+
+
+def test_load_takes_in_files_that_land_later(spark, sf001, scratch):
+    folder = os.path.join(scratch, "base")
+    raw = txn_export(spark, sf001)
+    raw.write.parquet(os.path.join(folder, "txn_export.parquet"))
+    before = ingest_jobs.load_transaction_export(spark, folder).count()
+    raw.withColumn("export_file", F.lit("later")).write.mode("append").parquet(os.path.join(folder, "txn_export.parquet"))
+    assert ingest_jobs.load_transaction_export(spark, folder).count() > before
+
+
+def test_stored_tables_do_not_depend_on_the_application(spark):
+    from fraudlens.session import work_path
+
+    assert work_path(spark, "t") == spark.sparkContext.getConf().get("spark.checkpoint.dir") + "/tables/t"
+
+
 def test_stream_late_audit_matches_batch(spark, sf001, landing, scratch):
     out = export_stream.stream_late_row_audit(spark, landing, os.path.join(scratch, "late"))
     late = _batch_typed(spark, sf001).where(timeparts.is_late())
