@@ -3,7 +3,7 @@ dashboard's core measures by any grouping."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions import timeparts
@@ -81,3 +81,36 @@ def core_measures(txns: DataFrame, by: list[str] | None = None) -> DataFrame:
 def core_measures_by_currency(txns: DataFrame) -> DataFrame:
     """Core measures per transaction currency (amounts are never converted)."""
     return core_measures(txns, ["currency"])
+
+
+def currency_exposure_converted(txns: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """Per currency: frauds, their amount, and that amount in USD at the latest rate up to each one's day.
+
+    Frauds are summed per currency and day before they meet the rates, so the join never sees more than
+    one row per day of a currency, however many transactions it holds. Frauds without a rate (no
+    currency, no time, or none published yet) are counted apart. Sums are exact and rounded half-up once.
+    """
+    is_fraud = F.col("fraud") == 1
+    day = F.when(is_fraud, F.to_date("local_timestamp")).alias("day")
+    daily = txns.groupBy("currency", day).agg(
+        F.count(F.when(is_fraud, F.lit(1))).alias("frauds"),
+        F.coalesce(F.sum(F.when(is_fraud, F.col("amount"))), F.lit(0)).cast("decimal(20,2)").alias("exposure"),
+    )
+    later = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
+    rates = fx_rates.select(
+        F.col("currency").alias("of"), "rate_date", later.alias("until"), F.col("usd_per_unit").cast("decimal(17,10)").alias("rate")
+    )
+    valid = (F.col("day") >= F.col("rate_date")) & (F.col("until").isNull() | (F.col("day") < F.col("until")))
+    rated = daily.join(rates, (F.col("currency") == F.col("of")) & valid, "left")
+    open_row = F.col("rate").isNull()
+
+    def total(value: Column) -> Column:
+        return F.coalesce(F.round(F.sum(value), 2), F.lit(0)).cast("decimal(38,2)")
+
+    return rated.groupBy("currency").agg(
+        F.sum("frauds").alias("fraud_count"),
+        total(F.col("exposure")).alias("fraud_exposure"),
+        total(F.col("exposure") * F.col("rate")).alias("fraud_exposure_usd"),
+        F.coalesce(F.sum(F.when(open_row, F.col("frauds"))), F.lit(0)).alias("unconverted_frauds"),
+        total(F.when(open_row, F.col("exposure"))).alias("unconverted_exposure"),
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.operators import dashboard, graph, kpis, models, profiles, profiling, scoring, segments, sketches, trends
-from fraudlens.sources.tables import card_txns, risk_rules, risk_tiers
+from fraudlens.sources.tables import card_txns, risk_rules, risk_tiers, table_path
 
 
 def _rules(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -227,6 +227,11 @@ def core_measures_by_currency(spark: SparkSession, base_dir: str) -> DataFrame:
     return kpis.core_measures_by_currency(card_txns(spark, base_dir))
 
 
+def currency_exposure_converted(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fraud exposure per currency, also in USD at the daily rates, so that it can be added up."""
+    return kpis.currency_exposure_converted(card_txns(spark, base_dir), spark.read.parquet(table_path(base_dir, "fx_rates")))
+
+
 def publish_kpi_view(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the KPI row as a view and return it read back through the view."""
     return kpis.publish_kpi_view(card_txns(spark, base_dir))
