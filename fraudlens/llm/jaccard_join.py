@@ -195,6 +195,15 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
 
 
 def one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one row per component of similar texts: the one with the smallest id; rows without an id stay."""
+    """``docs`` with one document per component of similar texts: the one with the smallest id; rows without an id stay.
+
+    Rows that repeat both an id and its text count once. Different texts under one id all stay if that id does.
+    """
     others = similar_texts(docs, width, percent).where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    repeated = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = repeated.checkpoint(eager=True)
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(once)
