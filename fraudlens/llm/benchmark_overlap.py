@@ -6,9 +6,10 @@ word under a gap costs nothing. Hits of equal hashes line a benchmark item up wi
 overlap around the hit is then compared word by word. The masks are chosen so that any stretch of
 ``MIN_WORDS`` words of which at least 80% match (or a shorter item matching as well) is hit by one.
 
-Documents stay where they are: the item hashes are joined to them by broadcast as long as there are
-at most ``BROADCAST_SEEDS``, checked by counting. A larger benchmark is joined by shuffling. Only
-verified overlaps are shuffled to be merged per document.
+Documents stay where they are: the item hashes, and then the places they hit, are joined to them by
+broadcast as long as there are at most ``BROADCAST_SEEDS`` of each, checked by counting. Beyond that
+they are joined by shuffling, at first without the texts. Only verified overlaps are shuffled to be
+merged per document.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fraudlens.llm.license_scan import WORD
 from fraudlens.llm.text import ascii_lower
+from fraudlens.session import checkpoint_dir
 
 #: Word offsets that a hash looks at; the others are ignored.
 MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
@@ -25,7 +27,7 @@ MASKS = ((0, 1, 2, 3, 4), (0, 1, 2, 4, 5), (0, 1, 3, 6, 7))
 MIN_WORDS, MIN_PERCENT = 13, 80
 #: Items with fewer words cannot be told from chance and take no part.
 SHORTEST_ITEM = 8
-#: Item hashes (about 50 bytes each) that may be broadcast.
+#: Item hashes, or places they hit (about 50 bytes each), that may be broadcast.
 BROADCAST_SEEDS = 1_000_000
 
 
@@ -54,6 +56,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, broadcast_seeds: i
     with equal words count once, under their smallest id. Null and empty texts overlap nothing,
     repeated rows are merged by id, a null id is kept as such, and other columns are ignored.
     """
+    checkpoint_dir(docs.sparkSession)
     items = benchmark.select("item_id", _word_hashes("text").alias("item")).where(F.size("item") >= SHORTEST_ITEM)
     items = items.groupBy("item").agg(F.min("item_id").alias("item_id")).select(
         "item_id", "item", F.xxhash64("item").alias("item_key")
@@ -63,12 +66,22 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, broadcast_seeds: i
     if seeds.count() <= broadcast_seeds:
         seeds, items = F.broadcast(seeds), F.broadcast(items)
 
-    rows = docs.select("doc_id", _word_hashes("text").alias("words")).where(F.size("words") >= 5)
-    rows = rows.select("doc_id", "words", F.explode(F.sequence(F.lit(0), F.size("words") - 5)).alias("at"))
-    rows = rows.select("doc_id", "words", "at", _seeds("words", F.col("at")).alias("seed"))
-    lined_up = rows.join(seeds, "seed").join(items, "item_key")
-
-    start = F.col("at") - F.col("item_at")
+    # First find where items line up with texts: only hashes and positions, never whole texts, meet the item hashes.
+    text_key = F.xxhash64("doc_id", "text").alias("text_key")
+    rows = docs.select(text_key, _word_hashes("text").alias("words"))
+    positions = F.when(F.size("words") >= 5, F.sequence(F.lit(0), F.size("words") - 5))
+    # Outer, as a plain explode adds a filter that splits every text into words a second time.
+    rows = rows.select("text_key", "words", F.explode_outer(positions).alias("at")).where(F.col("at").isNotNull())
+    rows = rows.select("text_key", "at", _seeds("words", F.col("at")).alias("seed"))
+    hits = rows.join(seeds, "seed").select("text_key", "item_key", (F.col("at") - F.col("item_at")).alias("start"))
+    hits = hits.distinct().checkpoint(eager=True)
+    # Then compare words there. A text met by a colliding key just fails the comparison.
+    hits = F.broadcast(hits) if hits.count() <= broadcast_seeds else hits
+    lined_up = docs.select("doc_id", "text", text_key).join(hits, "text_key").join(items, "item_key")
+    words = F.explode_outer(F.array(_word_hashes("text"))).alias("words")  # split once, however often it is used
+    lined_up = lined_up.select("doc_id", "item_id", "item", "start", words)
+
+    start = F.col("start")
     cut = F.greatest(-start, F.lit(0))
     shared = F.slice("words", F.greatest(start, F.lit(0)) + 1, F.size("item") - cut)
     same = F.zip_with(shared, F.slice("item", cut + 1, F.size(shared)), lambda a, b: F.when(a == b, 1).otherwise(0))

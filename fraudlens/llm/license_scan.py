@@ -83,7 +83,8 @@ def _words(text: str) -> Column:
 def document_frequency(docs: DataFrame, vocabulary: list[str]) -> dict[str, int]:
     """In how many rows each word of the notices' vocabulary stands; at most one row per vocabulary word."""
     known = F.array(*[F.lit(w) for w in vocabulary])
-    found = docs.select(F.explode(F.array_intersect(_words("text"), known)).alias("word"))
+    # Outer, as a plain explode adds a filter that splits every text into words a second time.
+    found = docs.select(F.explode_outer(F.array_intersect(_words("text"), known)).alias("word")).where("word is not null")
     return {r["word"]: r["n"] for r in found.groupBy("word").agg(F.count(F.lit(1)).alias("n")).collect()}
 
 

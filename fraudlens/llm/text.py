@@ -23,8 +23,10 @@ _UNSTEP = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
 
 def ascii_lower(text: str | Column) -> Column:
-    """Lower-case A-Z only; a null text counts as empty."""
-    return F.translate(F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit("")), _UPPER, _UPPER.lower())
+    """Lower-case A-Z only; a null text counts as empty. Texts that are all ASCII take a faster way."""
+    text = F.coalesce(F.col(text) if isinstance(text, str) else text, F.lit(""))
+    is_ascii = F.octet_length(text) == F.char_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, _UPPER, _UPPER.lower()))
 
 
 def text_blocks(
