@@ -104,4 +104,4 @@ def fraud_ring_components(txns: DataFrame, min_devices: int = 2) -> DataFrame:
         F.sum("rows").alias("fraud_rows"),
         F.sum("amount").cast("double").alias("fraud_amount"),
     )
-    return out.where(F.col("devices") >= min_devices).orderBy("component_id")
+    return out.where(F.col("devices") >= min_devices)

@@ -39,7 +39,7 @@ def merchant_risk_profile(txns: DataFrame, rules: DataFrame, tiers: DataFrame, r
     return out.select(
         "merchant_id", "txn_count", "fraud_count", "fraud_rate_pct", "fraud_exposure", "distinct_devices",
         pct(F.col("__high"), F.col("txn_count")).alias("high_risk_share_pct"), "avg_risk_score",
-    ).orderBy(F.col("merchant_id").asc_nulls_first())
+    )
 
 
 def device_risk_profile(txns: DataFrame, rules: DataFrame, tiers: DataFrame, rule_set: str = "script") -> DataFrame:
@@ -56,4 +56,4 @@ def device_risk_profile(txns: DataFrame, rules: DataFrame, tiers: DataFrame, rul
         plain("first_seen", F.min("local_timestamp")),
         plain("last_seen", F.max("local_timestamp")),
         plain("max_risk_score", F.max("total_risk_score")),
-    ]).orderBy("device_id")
+    ])

@@ -157,7 +157,7 @@ def repeated_import_audit(txns: DataFrame, key: str = "txn_id") -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
         F.array_sort(F.collect_list(key)).alias("txn_ids"),
     )
-    return groups.where(F.col("copies") > 1).select("first_txn_id", "copies", "txn_ids").orderBy("first_txn_id")
+    return groups.where(F.col("copies") > 1).select("first_txn_id", "copies", "txn_ids")
 
 
 def fraud_legit_share(txns: DataFrame) -> DataFrame:

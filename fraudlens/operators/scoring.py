@@ -275,29 +275,22 @@ def rule_set_tier_crosstab(txns: DataFrame, rules: DataFrame, tiers: DataFrame,
     return out.orderBy(f"{left}_tier", f"{right}_tier")
 
 
-def _both_rule_sets(txns: DataFrame, rule_sets: list[RuleSet]) -> DataFrame:
-    """One row per (transaction, rule set) with the signals as a map: one scan for all rule sets."""
-    per_set = []
-    for rs in rule_sets:
-        sigs = signal_columns(rs)
-        per_set.append(F.struct(
-            F.lit(rs.name).alias("rule_set"),
-            F.create_map(*[x for name, c in sigs for x in (F.lit(name), c)]).alias("points"),
-        ))
-    return txns.select("fraud", F.inline(F.array(*per_set)))
-
-
 def signal_hit_rates(txns: DataFrame, rules: DataFrame, tiers: DataFrame,
                      rule_sets: tuple[str, ...] = ("script", "revised")) -> DataFrame:
-    """Per rule set and signal: hits, frauds among hits, hit rate, precision and recall."""
-    sets = [load_rule_set(rules, tiers, r) for r in rule_sets]
-    long = _both_rule_sets(txns, sets).select("rule_set", "fraud", F.explode("points").alias("signal", "pts"))
+    """Per rule set and signal: hits, frauds among hits, hit rate, precision and recall.
+
+    Every signal is a pair of conditional counts of one aggregation; its single row is then unpivoted.
+    """
     is_fraud = F.col("fraud") == 1
-    hit = F.col("pts") > 0
-    per = aggregate(long, ["rule_set", "signal"], [
-        count_rows("__rows"), count_if(hit, "hits"), count_if(hit & is_fraud, "hit_frauds"),
-        count_if(is_fraud, "__frauds"),
-    ])
+    counts, rows = [], []
+    for name in rule_sets:
+        for signal, points in signal_columns(load_rule_set(rules, tiers, name)):
+            hits, frauds = f"hits_{len(rows)}", f"frauds_{len(rows)}"
+            counts += [F.count_if(points > 0).alias(hits), F.count_if((points > 0) & is_fraud).alias(frauds)]
+            rows.append(F.struct(F.lit(name).alias("rule_set"), F.lit(signal).alias("signal"),
+                                 F.col(hits).alias("hits"), F.col(frauds).alias("hit_frauds")))
+    totals = txns.agg(F.count(F.lit(1)).alias("__rows"), F.count_if(is_fraud).alias("__frauds"), *counts)
+    per = totals.select("__rows", "__frauds", F.inline(F.array(*rows)))
     return per.select(
         "rule_set", "signal", "hits", "hit_frauds",
         pct(F.col("hits"), F.col("__rows")).alias("hit_rate_pct"),

@@ -55,8 +55,7 @@ def approx_distinct_devices_by_merchant(txns: DataFrame, lg_k: int = 14) -> Data
         F.count(F.lit(1)).alias("txn_count"),
         F.hll_sketch_agg("device_id", lg_k).alias("__sketch"),
     )
-    out = out.select("merchant_id", "txn_count", F.hll_sketch_estimate("__sketch").alias("approx_devices"))
-    return out.orderBy(F.col("merchant_id").asc_nulls_first())
+    return out.select("merchant_id", "txn_count", F.hll_sketch_estimate("__sketch").alias("approx_devices"))
 
 
 def _misra_gries(column: str, k: int):

@@ -120,7 +120,7 @@ def exposure_pareto_merchants(txns: DataFrame) -> DataFrame:
         (F.col("__cents").cast("decimal(38,0)") / F.lit(100)).cast("double").alias("fraud_exposure"),
         F.col("row_number").cast("bigint").alias("exposure_rank"),
         pct(F.col("running_total"), F.col("grand_total")).alias("cumulative_share_pct"),
-    ).orderBy("exposure_rank")
+    )
 
 
 def merchant_category_drift(txns: DataFrame) -> DataFrame:

@@ -4,7 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fraudlens.operators import dashboard, graph, kpis, models, profiles, profiling, scoring, segments, sketches, trends
+from fraudlens.operators import (
+    dashboard,
+    graph,
+    kpis,
+    models,
+    profiles,
+    profiling,
+    repeats,
+    scoring,
+    segment_search,
+    segments,
+    sketches,
+    trends,
+)
 from fraudlens.sources.tables import card_txns, risk_rules, risk_tiers, table_path
 
 
@@ -327,6 +340,21 @@ def fraud_probability_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.fraud_probability_model(card_txns(spark, base_dir))
 
 
+def model_holdout_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row: how well the classifier and both rule sets rank frauds among later, unseen transactions."""
+    return models.model_holdout_comparison(*_rules(spark, base_dir))
+
+
+def fraud_segment_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Combinations of up to three traits in which fraud concentrates."""
+    return segment_search.fraud_segment_search(card_txns(spark, base_dir))
+
+
+def merge_repeated_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One complete row per transaction, however often it was imported, with its number of copies."""
+    return repeats.merge_repeated_transactions(card_txns(spark, base_dir))
+
+
 def fraud_vs_legit_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per label value (NULL its own row): rows and exact means of the behavioural signals."""
     return profiling.fraud_vs_legit_profile(card_txns(spark, base_dir))

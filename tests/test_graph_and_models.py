@@ -1,6 +1,8 @@
 """Fraud-ring components against union-find, and the two models against brute force and held-out data."""
 
+import datetime as dt
 import math
+import random
 
 import numpy as np
 import pytest
@@ -159,3 +161,27 @@ def test_model_is_deterministic(spark, sf001):
     a = {r.txn_id: r.fraud_probability for r in models.fraud_probability_model(tx, trees=5, depth=3).collect()}
     b = {r.txn_id: r.fraud_probability for r in models.fraud_probability_model(tx, trees=5, depth=3).collect()}
     assert a == b and all(0.0 <= v <= 1.0 for v in a.values())
+
+
+def test_roc_areas_equal_counting_all_pairs(spark):
+    rng = random.Random(5)
+    rows = [(rng.randint(0, 1), rng.randint(0, 6) / 2, float(i % 3)) for i in range(300)]
+    found = models.roc_areas(spark.createDataFrame(rows, "fraud int, a double, b double").repartition(5), ["a", "b"])
+    for col, area in enumerate(found, start=1):
+        pairs = [(f[col], g[col]) for f in rows if f[0] == 1 for g in rows if g[0] == 0]
+        assert area == pytest.approx(sum((f > g) + (f == g) / 2 for f, g in pairs) / len(pairs))
+    assert models.roc_areas(spark.createDataFrame([(1, 0.5)], "fraud int, a double"), ["a"]) == [None]
+
+
+def test_holdout_splits_by_time_and_survives_one_label(spark, sf01, sf001):
+    tx = card_txns(spark, sf01)
+    row = models.model_holdout_comparison(tx, risk_rules(spark, sf01), risk_tiers(spark, sf01)).first()
+    labelled = tx.where("fraud in (0, 1) and local_timestamp is not null")
+    later = labelled.where("local_timestamp >= timestamp_ntz'2024-10-01 00:00:00'")
+    assert (row.train_rows + row.test_rows, row.test_rows) == (labelled.count(), later.count())
+    assert all(0 < area < 1 for area in (row.script_auc, row.revised_auc, row.model_auc))
+    few = txn_rows(spark, [{"fraud": 0, "local_timestamp": dt.datetime(2024, 1, 1)},
+                           {"fraud": 0, "local_timestamp": dt.datetime(2024, 11, 1)},
+                           {"fraud": 1, "local_timestamp": dt.datetime(2024, 11, 2)}])
+    row = models.model_holdout_comparison(few, risk_rules(spark, sf001), risk_tiers(spark, sf001)).first()
+    assert tuple(row) == (1, 2, 1, 0.5, 0.5, None)

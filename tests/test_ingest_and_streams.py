@@ -47,15 +47,37 @@ def test_quarantine_reasons_in_order(spark):
             "ip_risk": "{'ip': 'x', 'score': 0.5}", "fraud": 0}
     rows = [good, {**good, "amount": -1.0, "fraud": 3}, {**good, "currency": " ", "ip_risk": "unavailable", "fraud": None}]
     df = spark.createDataFrame([tuple(r[c] for c in EXPORT_SCHEMA.fieldNames()) for r in rows], EXPORT_SCHEMA)
-    got = [r.reasons for r in ingest.quarantined_rows(df).collect()]
+    got = [r.reasons for r in ingest.failing_rows(ingest.checked_export(df)).collect()]
     assert sorted(got) == sorted([["negative_amount", "bad_fraud"], ["null_currency", "null_ip_risk", "null_fraud"]])
 
 
+def test_quarantine_splits_every_row_once_and_appends_new_files(spark, sf01, scratch):
+    raw = txn_export(spark, sf01)
+    files = sorted(r.export_file for r in raw.select("export_file").distinct().collect())
+    assert len(files) > 1
+    first = raw.where(F.col("export_file") == files[0])
+    ingest_jobs.quarantine_export(spark, first, f"{scratch}/a")
+    for _ in range(2):  # the second run finds nothing new
+        out = ingest_jobs.quarantine_export(spark, raw, f"{scratch}/a")
+        counts = out["counts"].agg(F.sum("passing_rows"), F.sum("failing_rows"), F.sum("repeated_rows")).first()
+        assert counts[0] + counts[1] == raw.count()
+        assert out["quarantine"].count() == counts[1]
+        ids = sorted(r.txn_id for r in out["typed"].select("txn_id").collect())
+        assert ids == list(range(1, counts[0] - counts[2] + 1))
+        assert out["typed"].where("amount is null or amount < 0 or fraud is null").count() == 0
+
+
+def test_quarantine_of_nothing(spark, raw, scratch):
+    out = ingest_jobs.quarantine_export(spark, raw.limit(0), f"{scratch}/empty")
+    assert out["quarantine"].count() == 0 and out["typed"].count() == 0
+    assert tuple(out["counts"].first()) == (0, 0, 0)
+
+
 def test_file_report_adds_up(raw):
     report = ingest.export_file_report(raw).collect()
     assert sum(r.row_count for r in report) == raw.count()
     assert sum(r.distinct_rows for r in report) == raw.distinct().count()
-    failing = ingest.quarantined_rows(raw).count()
+    failing = ingest.failing_rows(ingest.checked_export(raw)).count()
     assert sum(r.bad_rows for r in report) == failing
 
 
