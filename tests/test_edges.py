@@ -176,7 +176,7 @@ def test_published_view_reads_back(spark):
 def test_exposure_pareto_running_share(spark):
     rows = [{"merchant_id": m, "amount": a, "fraud": 1} for m, a in (("A", 50), ("B", 30), ("C", 20), ("C", 0))]
     rows.append({"merchant_id": "D", "amount": 99, "fraud": 0})
-    out = trends.exposure_pareto_merchants(txn_rows(spark, rows)).collect()
+    out = trends.exposure_pareto_merchants(txn_rows(spark, rows)).orderBy("exposure_rank").collect()
     assert [(r.merchant_id, r.exposure_rank, r.cumulative_share_pct) for r in out] == [
         ("A", 1, 50.0), ("B", 2, 80.0), ("C", 3, 100.0)]
 
@@ -185,7 +185,7 @@ def test_repeated_imports_respect_nulls(spark):
     rows = [{"device_id": "d", "amount": 1}, {"device_id": "d", "amount": 1}, {"device_id": "d", "amount": None},
             {"device_id": None, "amount": None}, {"device_id": None, "amount": None}]
     out = profiling.repeated_import_audit(txn_rows(spark, rows)).collect()
-    assert [(r.first_txn_id, r.copies, r.txn_ids) for r in out] == [(1, 2, [1, 2]), (4, 2, [4, 5])]
+    assert [(r.first_txn_id, r.copies, r.txn_ids) for r in sorted(out, key=lambda r: r.first_txn_id)] == [(1, 2, [1, 2]), (4, 2, [4, 5])]
 
 
 def test_category_drift_uses_calendar_months_and_exact_change(spark):
