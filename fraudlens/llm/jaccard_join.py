@@ -11,7 +11,10 @@ returns each text's connected component and number of links, without listing all
    position that leaves room for enough overlap. Only where the matrix shows that are the
    group's members opened and compared.
 
-Step 3 finds every link that step 2 left between groups, so components are exact. Shingles are
+4. Links inside a group are counted by comparing its classes block by block, so a task emits one count per
+   class and never a list of pairs. A class counts with all its texts.
+
+Step 3 finds every link that step 2 left between groups, so components and link counts are exact. Shingles are
 ordered rare first by counts over all documents, which keeps passages that many documents share out
 of the matrix. Sets are compared where the texts meet: texts travel, since they are smaller than their sets.
 """
@@ -35,6 +38,10 @@ COUNTERS, PIECES = 1 << 22, 64
 MIN_HASHES = 3
 #: Members compared with one copy of a centre in one task, on average.
 MEMBERS_TOGETHER = 500
+#: Classes of a group in one block, on average; a task compares two blocks.
+BLOCK_CLASSES = 200
+#: Shingles compared at once in a pair of blocks.
+_SHINGLES_TOGETHER = 4096
 #: Wanted texts (24 bytes each) that may be broadcast to find them; more are found by shuffling.
 BROADCAST_ROWS = 1_000_000
 _SHINGLED = "doc_id long, n long, set_key binary, common double, hashes array<long>, rare array<long>"
@@ -117,6 +124,64 @@ def _compare(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Ite
         yield pa.record_batch({name: pa.array([x[k] for x in links], pa.int64()) for k, name in enumerate(("centre", "doc_id"))})
 
 
+def _links_each(sets: list[np.ndarray], texts: np.ndarray, second: np.ndarray, percent: int) -> np.ndarray:
+    """For each set, the ``texts`` of the sets it links with; if some are of the ``second`` block, only of the other block's."""
+    sizes = np.array([len(own) for own in sets])
+    tokens, inverse, seen = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    # Only shingles of several sets can be common to two.
+    column = np.where(seen > 1, np.cumsum(seen > 1) - 1, -1)[inverse]
+    row = np.repeat(np.arange(len(sets)), sizes)[column >= 0]
+    column = column[column >= 0]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    both = np.zeros((len(sets), len(sets)))
+    for start in range(0, int((seen > 1).sum()), _SHINGLES_TOGETHER):
+        a, b = np.searchsorted(column, [start, start + _SHINGLES_TOGETHER])
+        has = np.zeros((len(sets), min(_SHINGLES_TOGETHER, int(column[-1]) + 1 - start)), np.float32)
+        has[row[a:b], column[a:b] - start] = 1
+        both += has @ has.T
+    linked = (both > 0) & (100 * both >= percent * (sizes[:, None] + sizes - both))
+    np.fill_diagonal(linked, False)
+    if second.any():
+        linked &= second[:, None] != second
+    return linked @ texts
+
+
+def _count_links(batches: Iterator[pa.RecordBatch], width: int, percent: int) -> Iterator[pa.RecordBatch]:
+    """Links of each class within a pair of blocks, whose rows come one after another, sorted by id."""
+    current, held = None, []
+
+    def counted() -> pa.RecordBatch:
+        ids, sets, texts, second = zip(*held)
+        links = _links_each(list(sets), np.array(texts), np.array(second), percent)
+        return pa.record_batch({"doc_id": pa.array(ids, pa.int64()), "links": pa.array(links, pa.int64())})
+
+    for rows, data, offsets in text_blocks(batches):
+        columns = [rows.column(c).to_pylist() for c in ("group", "low", "high", "doc_id", "texts", "second")]
+        for own, group, low, high, doc, texts, second in zip(_sets(data, offsets, width), *columns):
+            if (group, low, high) != current:
+                if len(held) > 1:
+                    yield counted()
+                current, held = (group, low, high), []
+            if not held or held[-1][0] != doc:  # repeated rows count once
+                held.append((doc, own, texts, second))
+    if len(held) > 1:
+        yield counted()
+
+
+def _links_within(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id, links`` inside each group; ``members`` has ``group, doc_id, texts``, with the size of the class in ``texts``."""
+    blocks = members.groupBy("group").agg(F.ceil(F.count(F.lit(1)) / BLOCK_CLASSES).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int").alias("block")
+    dealt = members.join(blocks, "group").select("group", "doc_id", "texts", block, F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    dealt = dealt.select("group", "doc_id", "texts", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                         (F.col("block") > F.col("other")).alias("second")).checkpoint(eager=True)
+    dealt = F.broadcast(dealt) if dealt.count() <= BROADCAST_ROWS else dealt
+    met = docs.select("doc_id", "text").join(dealt, "doc_id").repartition("group", "low", "high")
+    met = met.sortWithinPartitions("group", "low", "high", "doc_id").select("group", "low", "high", "doc_id", "texts", "second", "text")
+    return met.mapInArrow(lambda b: _count_links(b, width, percent), "doc_id long, links long")
+
+
 def _linked(docs: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The (``centre``, ``doc_id``) pairs whose texts link; a centre with many members is dealt to several tasks."""
     parts = pairs.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / MEMBERS_TOGETHER).cast("int").alias("parts"))
@@ -135,13 +200,14 @@ def _as_links(linked: DataFrame) -> DataFrame:
     return linked.select(F.greatest("centre", "doc_id").alias("hi"), F.least("centre", "doc_id").alias("lo"))
 
 
-def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every row of ``docs`` (``doc_id`` an integer, ``text``).
+def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80, count_links: bool = True) -> DataFrame:
+    """``doc_id, n_shingles, component_id, n_links`` for every row of ``docs`` (``doc_id`` an integer, ``text``).
 
     Texts link when the intersection of their sets of ``width``-word shingles is at least ``percent`` percent
-    of the union; ``component_id`` is the smallest id reachable by links, the own one included. A text
+    of the union; ``component_id`` is the smallest id reachable by links, the own one included, and
+    ``n_links`` the number of other documents linked directly (left out without ``count_links``). A text
     with fewer words is one shingle as a whole. Null texts and texts without words have no
-    shingles and link with nothing. Rows without an id keep a null component. Repeated rows of an id
+    shingles and link with nothing. Rows without an id keep a null component and count. Repeated rows of an id
     count as one document, whose component is that of its texts. Other columns are ignored.
     """
     spark = docs.sparkSession
@@ -150,7 +216,8 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     ranks = spark.sparkContext.broadcast(_ranks(docs, width))
     described = docs.mapInArrow(lambda b: _describe(b, ranks.value, width, percent), _SHINGLED).checkpoint(eager=True)
     filled = described.where((F.col("n") > 0) & F.col("doc_id").isNotNull())
-    classes = filled.groupBy("set_key", "n").agg(F.min("doc_id").alias("doc_id"))
+    classes = filled.select("set_key", "n", "doc_id").distinct().groupBy("set_key", "n").agg(
+        F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("texts"))
     first = filled.join(classes.select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"]).checkpoint(eager=True)
 
     # Partition similar classes: one centre per min-hash, the class with the most common shingles.
@@ -183,15 +250,25 @@ def similar_texts(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
     pairs = opened.alias("o").join(
         shared.alias("m"), (F.col("o.token") == F.col("m.token")) & (F.col("o.group") == F.col("m.group")) & enough
     ).select(F.col("o.doc_id").alias("centre"), F.col("m.doc_id").alias("doc_id")).distinct().checkpoint(eager=True)
-    across = _as_links(_linked(docs, pairs, width, percent))
+    across = _as_links(_linked(docs, pairs, width, percent)).distinct().checkpoint(eager=True)
     stars = star_forest(links.unionByName(across)).select(F.col("hi").alias("first"), F.col("lo").alias("component"))
 
     named = classes.join(stars, classes["doc_id"] == stars["first"], "left").select(
-        "set_key", "n", F.coalesce("component", "doc_id").alias("component")
+        "set_key", "n", "doc_id", "texts", F.coalesce("component", "doc_id").alias("component")
     )
-    rows = described.select("doc_id", "n", "set_key").join(named, ["set_key", "n"], "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return rows.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id"))
+    if count_links:
+        sizes = classes.select("doc_id", "texts")
+        members = groups.unionByName(groups.select(F.col("group").alias("doc_id"), "group").distinct()).join(sizes, "doc_id")
+        ways = across.select(F.col("hi").alias("to"), F.col("lo").alias("doc_id")).unionByName(
+            across.select(F.col("lo").alias("to"), F.col("hi").alias("doc_id")))
+        ways = ways.join(sizes, "doc_id").select(F.col("to").alias("doc_id"), F.col("texts").alias("links"))
+        links = _links_within(docs, members, width, percent).unionByName(ways).groupBy("doc_id").agg(F.sum("links").alias("links"))
+        named = named.join(links, "doc_id", "left").withColumn("links", F.col("texts") - 1 + F.coalesce("links", F.lit(0)))
+    rows = described.select("doc_id", "n", "set_key").join(named.drop("doc_id", "texts"), ["set_key", "n"], "left")
+    has_id = F.col("doc_id").isNotNull()
+    counts = [F.when(has_id, F.coalesce("links", F.lit(0))).alias("n_links")] if count_links else []
+    component = F.when(has_id, F.coalesce("component", "doc_id")).alias("component_id")
+    return rows.select("doc_id", F.col("n").alias("n_shingles"), component, *counts)
 
 
 def one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -199,7 +276,7 @@ def one_per_group(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFra
 
     Rows that repeat both an id and its text count once. Different texts under one id all stay if that id does.
     """
-    others = similar_texts(docs, width, percent).where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
+    others = similar_texts(docs, width, percent, count_links=False).where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
     kept = docs.join(others, "doc_id", "left_anti").select(docs.columns)
     repeated = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1").select("doc_id")
     repeated = repeated.checkpoint(eager=True)

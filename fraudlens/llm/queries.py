@@ -86,7 +86,8 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of documents that share at least 85% of their four-word shingles."""
-    return similar_texts(_table(spark, base_dir, "documents"), width=4, percent=85)
+    found = similar_texts(_table(spark, base_dir, "documents"), width=4, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id")
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
