@@ -73,6 +73,20 @@ NOTICES = (
            "redistribution and use in source and binary forms"),
     Notice("unlicense", "this is free and unencumbered software released into the public domain",
            "free and unencumbered software"),
+    # Standard file headers of the GNU licences.
+    phrase("gpl-3", "gnu general public license as published by the free software foundation either version 3 of the license"),
+    phrase("gpl-3", "gnu general public license version 3 as published by the free software foundation"),
+    phrase("gpl-2", "gnu general public license as published by the free software foundation either version 2 of the license"),
+    phrase("gpl-2", "gnu general public license as published by the free software foundation version 2 of the license"),
+    phrase("gpl-2", "gnu general public license version 2 as published by the free software foundation"),
+    phrase("lgpl", "gnu lesser general public license as published by the free software foundation"),
+    phrase("agpl-3", "gnu affero general public license as published by the free software foundation"),
+    # Titles of licence texts.
+    phrase("gpl-3", "gnu general public license version 3 29 june 2007"),
+    phrase("gpl-2", "gnu general public license version 2 june 1991"),
+    phrase("lgpl", "gnu lesser general public license version"),
+    phrase("agpl-3", "gnu affero general public license version 3"),
+    phrase("mpl-2", "mozilla public license version 2 0"),
 )
 
 
