@@ -23,7 +23,9 @@ from fraudlens.llm.suffix_tree import text_likelihoods
 from fraudlens.llm.token_counts import token_counts
 from fraudlens.llm.toxicity import toxicity_scores
 from fraudlens.llm.vector_search import nearest_vectors
-from fraudlens.session import work_path
+from fraudlens.llm.warc_archive import archived_payloads, read_warc, write_warc
+from fraudlens.llm.whitening import fit_whitening, whiten
+from fraudlens.session import fresh_path, work_path
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -95,3 +97,23 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     kept = held_out(5, 0)
     docs = _table(spark, base_dir, "documents")
     return _with_held_out(identify_languages(docs, docs.where(~kept).select("doc_id", "lang")), kept)
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every page as read back from WARC files that hold each distinct payload once."""
+    folder = fresh_path(spark, "warc")
+    write_warc(_table(spark, base_dir, "pages"), folder)
+    return archived_payloads(read_warc(spark, folder))
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding along the eight directions in which embeddings vary most, one row for each."""
+    vectors = _table(spark, base_dir, "embeddings")
+    model = fit_whitening(vectors)
+    shares = [] if model is None else model.explained.tolist()
+    rows = whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(0 if model is None else model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(F.lit(shares).cast("array<double>"), F.col("at")).alias("explained"),
+        F.lit(0.0 if model is None else model.identity_error).alias("identity_error"),
+    )
