@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.operators import (
+    card_history,
     dashboard,
     graph,
     kpis,
@@ -18,7 +19,7 @@ from fraudlens.operators import (
     sketches,
     trends,
 )
-from fraudlens.sources.tables import card_txns, risk_rules, risk_tiers, table_path
+from fraudlens.sources.tables import card_auths, card_txns, risk_rules, risk_tiers, table_path
 
 
 def _rules(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -368,3 +369,8 @@ def risk_signals(spark: SparkSession, base_dir: str) -> DataFrame:
 def rule_set_backtest_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per rule set and calendar month: rows, frauds, rows flagged (in ``flagged_tiers``), flagged"""
     return scoring.rule_set_backtest_by_month(*_rules(spark, base_dir))
+
+
+def card_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per authorisation request: what the card's own history said at that moment."""
+    return card_history.card_history_features(card_auths(spark, base_dir))

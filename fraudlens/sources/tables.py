@@ -106,6 +106,21 @@ EXPORT_FIELDS: list[tuple[str, T.DataType]] = [
 EXPORT_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in EXPORT_FIELDS])
 EXPORT_COLUMNS = [n for n, _ in EXPORT_FIELDS]
 
+# Authorisation requests as they arrive, before a card's history is summed up for the typed table.
+AUTHS_SCHEMA = T.StructType([
+    T.StructField("auth_id", T.LongType()),
+    T.StructField("card_id", T.LongType()),
+    T.StructField("requested_at", T.TimestampType()),
+    T.StructField("received_at", T.TimestampType()),
+    T.StructField("device_id", T.StringType()),
+    T.StructField("merchant_id", T.StringType()),
+    T.StructField("mcc", T.StringType()),
+    T.StructField("merchant_country", T.StringType()),
+    T.StructField("payment_channel", T.StringType()),
+    T.StructField("amount", MONEY),
+    T.StructField("approved", T.BooleanType()),
+])
+
 RULES_SCHEMA = T.StructType([
     T.StructField("rule_set", T.StringType()),
     T.StructField("signal", T.StringType()),
@@ -141,6 +156,11 @@ def txn_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(base_dir, "txn_export"), EXPORT_SCHEMA)
 
 
+def card_auths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Authorisation requests; a request can be delivered several times, always unchanged."""
+    return read_parquet(spark, table_path(base_dir, "card_auths"), AUTHS_SCHEMA)
+
+
 def risk_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_parquet(spark, table_path(base_dir, "risk_rules"), RULES_SCHEMA)
 
