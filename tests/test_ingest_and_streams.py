@@ -10,6 +10,7 @@ from fraudlens.functions import timeparts
 from fraudlens.operators import ingest, scoring
 from fraudlens.plans import ingest as ingest_jobs
 from fraudlens.sources.tables import EXPORT_SCHEMA, TXN_COLUMNS, card_txns, risk_rules, risk_tiers, txn_export
+from fraudlens.sources import store
 from fraudlens.streaming import export_stream
 
 from helpers import as_multiset
@@ -67,6 +68,18 @@ def test_quarantine_splits_every_row_once_and_appends_new_files(spark, sf01, scr
         assert out["typed"].where("amount is null or amount < 0 or fraud is null").count() == 0
 
 
+def test_quarantine_takes_a_file_that_lands_in_parts(spark, raw, scratch):
+    repeated = raw.unionByName(raw.limit(40))  # copies of rows that land with another part
+    part = F.pmod(F.xxhash64("device_id", "amount"), F.lit(2))
+    once = ingest_jobs.quarantine_export(spark, repeated, f"{scratch}/once")
+    ingest_jobs.quarantine_export(spark, raw.where(part == 0), f"{scratch}/parts")
+    parts = ingest_jobs.quarantine_export(spark, repeated, f"{scratch}/parts")
+    assert as_multiset(parts["quarantine"].collect()) == as_multiset(once["quarantine"].collect())
+    assert as_multiset(parts["typed"].drop("txn_id").collect()) == as_multiset(once["typed"].drop("txn_id").collect())
+    sums = [F.sum(c) for c in ("passing_rows", "failing_rows", "repeated_rows")]
+    assert parts["counts"].agg(*sums).first() == once["counts"].agg(*sums).first()
+
+
 def test_quarantine_of_nothing(spark, raw, scratch):
     out = ingest_jobs.quarantine_export(spark, raw.limit(0), f"{scratch}/empty")
     assert out["quarantine"].count() == 0 and out["typed"].count() == 0
@@ -126,6 +139,17 @@ def test_stream_hourly_rates_match_batch(spark, sf001, landing, scratch):
         F.count("*").alias("n"), F.count(F.when(F.col("fraud") == 1, 1)).alias("k"))
     assert as_multiset(out.select("window_start", "payment_channel", "txn_count", "fraud_count").collect()) == \
         as_multiset(expect.collect())
+    late = store.LedgerTable(spark, os.path.join(scratch, "hourly", "late_rows")).data()
+    assert late.count() == _batch_typed(spark, sf001).where(timeparts.is_late()).count() > 0
+
+
+def test_a_new_batch_reads_only_batches_with_its_export_files(spark, scratch):
+    table = store.LedgerTable(spark, os.path.join(scratch, "table"))
+    for name in ("a", "b"):
+        rows = spark.createDataFrame([(name,)], "source string")
+        table.append(rows, rows, batch=name, id_column=None)
+    assert [r.source for r in table.data(spark.createDataFrame([("b",)], "source string")).collect()] == ["b"]
+    assert table.data(spark.createDataFrame([("c",)], "source string")) is None
 
 
 def test_stream_kpis_match_batch(spark, sf001, landing, scratch):
