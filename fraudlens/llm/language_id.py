@@ -5,7 +5,7 @@ each keeps its strongest response (max pooling), and a softmax over those gives
 trained in numpy on windows of labelled texts. A document is cut into windows from its first to its
 last byte; the mean of their probabilities, weighted by length, decides.
 
-A filter over one-hot bytes is a sum of table rows, so neighbouring bytes are looked up in pairs.
+A filter over one-hot bytes is a sum of table rows. To predict, neighbouring bytes are looked up in pairs.
 """
 
 from __future__ import annotations
@@ -26,24 +26,24 @@ TRAIN_TEXTS, TRAIN_CHARS = 400, 2_000
 WINDOW = 128
 WIDTHS = (2, 4)
 FILTERS = 16
-SYMBOLS = 64
+#: Byte values, and the one that fills up windows, as it never stands in UTF-8 text.
+SYMBOLS, FILLER = 256, 255
 UNDETERMINED = "und"
 
 
 @dataclass(frozen=True)
 class ByteNetwork:
-    """``symbols`` maps bytes to inputs; one table of filter weights per width: [offset, symbol, filter]."""
+    """One table of filter weights per width: [offset, byte, filter]."""
 
     languages: list[str]
-    symbols: np.ndarray
     tables: list[np.ndarray]
     bias: np.ndarray
     output: np.ndarray
     output_bias: np.ndarray
 
 
-def windows(data: np.ndarray, offsets: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(inputs, text, length): every text cut into windows; the last one is filled up with symbol 0."""
+def windows(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(inputs, text, length): every text cut into windows; the last one is filled up."""
     sizes = np.diff(offsets)
     counts = -(-sizes // WINDOW)
     text = np.repeat(np.arange(len(sizes)), counts)
@@ -51,34 +51,37 @@ def windows(data: np.ndarray, offsets: np.ndarray, symbols: np.ndarray) -> tuple
     start = offsets[:-1][text] + order * WINDOW
     length = np.minimum(WINDOW, offsets[1:][text] - start)
     at = start[:, None] + np.arange(WINDOW)
-    inputs = symbols[lower_bytes(data)][np.minimum(at, max(0, len(data) - 1))] if len(text) else np.zeros((0, WINDOW), np.uint8)
-    inputs[np.arange(WINDOW) >= length[:, None]] = 0
+    inputs = lower_bytes(data)[np.minimum(at, max(0, len(data) - 1))] if len(text) else np.zeros((0, WINDOW), np.uint8)
+    inputs[np.arange(WINDOW) >= length[:, None]] = FILLER
     return inputs, text, length
 
 
-def _responses(inputs: np.ndarray, table: np.ndarray) -> np.ndarray:
-    """Filter responses [window, position, filter], from tables over pairs of neighbouring symbols."""
-    positions = WINDOW - len(table) + 1
-    pairs = inputs[:, :-1].astype(np.int32) * SYMBOLS + inputs[:, 1:]
-    out = None
-    for k in range(0, len(table), 2):
-        both = (table[k][:, None] + table[k + 1][None]).reshape(SYMBOLS * SYMBOLS, -1)
-        part = both[pairs[:, k : k + positions]]
-        out = part if out is None else np.add(out, part, out=out)
+def _responses(inputs: np.ndarray, tables: list[np.ndarray] | np.ndarray, step: int = 1) -> np.ndarray:
+    """Filter responses [window, position, filter]; each table is for the input ``step`` places after the last one's."""
+    positions = WINDOW - len(tables) * step + 1
+    out = tables[0][inputs[:, :positions]]
+    for k in range(1, len(tables)):
+        out += tables[k][inputs[:, k * step : k * step + positions]]
     return out
 
 
+def pair_tables(network: ByteNetwork) -> list[list[np.ndarray]]:
+    """For each width the filter weights of every two neighbouring bytes."""
+    return [[(t[k][:, None] + t[k + 1][None]).reshape(SYMBOLS * SYMBOLS, -1) for k in range(0, len(t), 2)] for t in network.tables]
+
+
 def _softmax(values: np.ndarray) -> np.ndarray:
     values = np.exp(values - values.max(axis=1, keepdims=True))
     return values / values.sum(axis=1, keepdims=True)
 
 
-def predict(inputs: np.ndarray, network: ByteNetwork) -> np.ndarray:
+def predict(inputs: np.ndarray, network: ByteNetwork, pairs: list[list[np.ndarray]]) -> np.ndarray:
     """Language probabilities of each window."""
     out = []
     for start in range(0, len(inputs), 256):
-        part = inputs[start : start + 256]
-        pooled = np.concatenate([_responses(part, table).max(axis=1) for table in network.tables], axis=1)
+        part = inputs[start : start + 256].astype(np.int32)
+        part = np.concatenate([part[:, :-1] * SYMBOLS + part[:, 1:], part[:, -1:]], axis=1)
+        pooled = np.concatenate([_responses(part, tables, 2).max(axis=1) for tables in pairs], axis=1)
         out.append(_softmax(np.maximum(pooled + network.bias, 0) @ network.output + network.output_bias))
     return np.concatenate(out) if out else np.zeros((0, len(network.languages)))
 
@@ -90,14 +93,11 @@ def fit_languages(docs: DataFrame, labels: DataFrame, texts: int = TRAIN_TEXTS,
         return None
     languages = sorted({r["label"] for r in rows})
     encoded = [lower_bytes(np.frombuffer(r["text"].encode(), np.uint8)) for r in rows]
-    common = np.argsort(-np.bincount(np.concatenate(encoded), minlength=256), kind="stable")[: SYMBOLS - 2]
-    symbols = np.ones(256, np.uint8)
-    symbols[common] = np.arange(2, SYMBOLS)
     offsets = np.cumsum([0, *map(len, encoded)])
-    inputs, text, length = windows(np.concatenate(encoded), offsets, symbols)
+    inputs, text, length = windows(np.concatenate(encoded), offsets)
     inputs, text = inputs[length >= WINDOW // 4], text[length >= WINDOW // 4]
     if not len(inputs):
-        inputs, text, _ = windows(np.concatenate(encoded), offsets, symbols)
+        inputs, text, _ = windows(np.concatenate(encoded), offsets)
     target = np.array([languages.index(r["label"]) for r in rows])[text]
     random = np.random.default_rng(3)
     shares = np.bincount(target, minlength=len(languages)) / len(target)
@@ -132,7 +132,7 @@ def fit_languages(docs: DataFrame, labels: DataFrame, texts: int = TRAIN_TEXTS,
                 second[k] = 0.999 * second[k] + 0.001 * gradient**2
                 parts[k] = (parts[k] - 0.01 * first[k] / (1 - 0.9**step) / (np.sqrt(second[k] / (1 - 0.999**step)) + 1e-8)).astype(np.float32)
     *tables, bias, output, output_bias = parts
-    return ByteNetwork(languages, symbols, tables, bias, output, output_bias)
+    return ByteNetwork(languages, tables, bias, output, output_bias)
 
 
 def identify_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -150,10 +150,11 @@ def identify_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = shared.value
+        pairs = pair_tables(network)
         names = np.array([*network.languages, UNDETERMINED], dtype=object)
         for rows, data, offsets in text_blocks(batches, limit=1 << 18):
-            inputs, text, length = windows(data, offsets, network.symbols)
-            chances = predict(inputs, network) * length[:, None]
+            inputs, text, length = windows(data, offsets)
+            chances = predict(inputs, network, pairs) * length[:, None]
             sums = np.stack([np.bincount(text, c, rows.num_rows) for c in chances.T], axis=1)
             sums /= np.maximum(1, np.diff(offsets))[:, None]
             known = rows.column("has_letter").to_numpy(zero_copy_only=False).astype(bool)
