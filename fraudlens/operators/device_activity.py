@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.functions.measures import half_up
+from fraudlens.operators.series import series_starts
 
 _HOUR, _MINUTE = 3_600_000_000, 60_000_000
 
@@ -42,14 +43,10 @@ def sessions(auths: DataFrame, pause_minutes: int = 30) -> DataFrame:
     """
     pause = pause_minutes * _MINUTE
     made = F.unix_micros("requested_at")
-    # Requests of one step lie less than a pause apart, so they share a session.
     cards = auths.groupBy("device_id", F.floor(made / pause).alias("step"), "card_id").agg(
         F.min(made).alias("first"), F.max(made).alias("last"), F.count(F.lit(1)).alias("auth_count"), F.count_if(~F.col("approved")).alias("declined_count"))
     steps = cards.groupBy("device_id", "step").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    in_order = Window.partitionBy("device_id").orderBy("step")
-    starts = F.when(F.coalesce(F.col("first") - F.lag("last").over(in_order) > pause, F.lit(True)), F.col("first"))
-    steps = steps.withColumn("starts", starts)
-    steps = steps.select("device_id", "step", F.max("starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)).alias("session_start"))
+    steps = series_starts(steps, "device_id", pause).select("device_id", "step", F.col("series_start").alias("session_start"))
     found = cards.join(steps, ["device_id", "step"]).groupBy("device_id", "session_start").agg(
         F.max("last").alias("last"), F.sum("auth_count").alias("auth_count"), F.sum("declined_count").alias("declined_count"),
         F.count_distinct("card_id").alias("distinct_cards"))

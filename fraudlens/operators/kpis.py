@@ -83,6 +83,16 @@ def core_measures_by_currency(txns: DataFrame) -> DataFrame:
     return core_measures(txns, ["currency"])
 
 
+def with_usd_rate(daily: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """``daily`` (rows of a ``currency`` and ``day``) with the latest USD ``rate`` published up to that day, or null."""
+    later = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
+    rates = fx_rates.select(
+        F.col("currency").alias("of"), "rate_date", later.alias("until"), F.col("usd_per_unit").cast("decimal(17,10)").alias("rate")
+    )
+    valid = (F.col("day") >= F.col("rate_date")) & (F.col("until").isNull() | (F.col("day") < F.col("until")))
+    return daily.join(rates, (F.col("currency") == F.col("of")) & valid, "left").drop("of")
+
+
 def currency_exposure_converted(txns: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Per currency: frauds, their amount, and that amount in USD at the latest rate up to each one's day.
 
@@ -96,12 +106,7 @@ def currency_exposure_converted(txns: DataFrame, fx_rates: DataFrame) -> DataFra
         F.count(F.when(is_fraud, F.lit(1))).alias("frauds"),
         F.coalesce(F.sum(F.when(is_fraud, F.col("amount"))), F.lit(0)).cast("decimal(20,2)").alias("exposure"),
     )
-    later = F.lead("rate_date").over(Window.partitionBy("currency").orderBy("rate_date"))
-    rates = fx_rates.select(
-        F.col("currency").alias("of"), "rate_date", later.alias("until"), F.col("usd_per_unit").cast("decimal(17,10)").alias("rate")
-    )
-    valid = (F.col("day") >= F.col("rate_date")) & (F.col("until").isNull() | (F.col("day") < F.col("until")))
-    rated = daily.join(rates, (F.col("currency") == F.col("of")) & valid, "left")
+    rated = with_usd_rate(daily, fx_rates)
     open_row = F.col("rate").isNull()
 
     def total(value: Column) -> Column:

@@ -1,21 +1,22 @@
 """Jobs that store their results: the scored transaction table and the dashboard tables.
 
 Each run writes to a new folder under the session's shared folder and returns what it wrote,
-read back from storage.
+read back from storage. Daily device summaries are kept for later runs over the same transactions.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.operators import dashboard, scoring
-from fraudlens.session import fresh_path
+from fraudlens.operators import dashboard, device_overlap, scoring
+from fraudlens.session import fresh_path, work_path
 from fraudlens.sources import store
-from fraudlens.sources.tables import card_txns, risk_rules, risk_tiers
+from fraudlens.sources.tables import card_txns, risk_rules, risk_tiers, table_path
 
 
 def store_scores(spark: SparkSession, txns: DataFrame, rules: DataFrame, tiers: DataFrame, path: str,
@@ -56,3 +57,19 @@ def dashboard_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild every table behind the two dashboard pages from the typed table."""
     return refresh_dashboard(spark, card_txns(spark, base_dir), risk_rules(spark, base_dir), risk_tiers(spark, base_dir),
                              fresh_path(spark, "dashboard"))
+
+
+#: The periods that the overlap report compares.
+EARLIER_QUARTER = (date(2024, 7, 1), date(2024, 9, 30))
+LATER_QUARTER = (date(2024, 10, 1), date(2024, 12, 31))
+
+
+def merchant_device_overlap(spark: SparkSession, base_dir: str, first: tuple[date, date] = EARLIER_QUARTER,
+                            second: tuple[date, date] = LATER_QUARTER) -> DataFrame:
+    """Per merchant, the devices seen in each of two periods and in both.
+
+    Stores a summary per merchant and day once; any later question about the same transactions is answered from those.
+    """
+    location = work_path(spark, "merchant_devices", store.input_files_key(spark, table_path(base_dir, "card_txns")))
+    daily = store.write_once(spark, location, lambda: device_overlap.daily_devices(card_txns(spark, base_dir)))
+    return device_overlap.device_overlap(daily, first, second)

@@ -6,13 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.operators import (
     card_history,
+    card_testing,
+    change_points,
     dashboard,
+    drift,
     graph,
     kpis,
     models,
+    outliers,
     profiles,
     profiling,
     repeats,
+    review_queue,
+    risk_propagation,
     scoring,
     segment_search,
     segments,
@@ -374,3 +380,38 @@ def rule_set_backtest_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
 def card_history_features(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per authorisation request: what the card's own history said at that moment."""
     return card_history.card_history_features(card_auths(spark, base_dir))
+
+
+def card_testing_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of small test payments on a card, with the large payment that followed."""
+    return card_testing.card_testing_sequences(card_auths(spark, base_dir))
+
+
+def compromised_merchants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merchants that later-tested cards had visited far more often than other cards."""
+    return card_testing.compromised_merchants(card_auths(spark, base_dir))
+
+
+def fraud_risk_propagation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fraud risk of every device and merchant, given whom it deals with."""
+    return risk_propagation.fraud_risk_propagation(card_txns(spark, base_dir))
+
+
+def feature_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each feature has moved since the classifier's training period, per month."""
+    return drift.feature_drift(card_txns(spark, base_dir))
+
+
+def fraud_change_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods of steady fraud rate in each merchant's history."""
+    return change_points.fraud_change_points(card_txns(spark, base_dir))
+
+
+def transaction_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How unusual the values of every transaction are, without labels."""
+    return outliers.transaction_outliers(card_txns(spark, base_dir))
+
+
+def daily_review_queue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The transactions that a review team should check each day, riskiest first."""
+    return review_queue.daily_review_queue(*_rules(spark, base_dir), spark.read.parquet(table_path(base_dir, "fx_rates")))

@@ -43,3 +43,13 @@ def norm(v):
 
 def as_multiset(rows) -> list[str]:
     return sorted(repr(tuple(norm(x) for x in r)) for r in rows)
+
+
+#: When the made-up authorisation requests of the tests begin.
+START = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
+
+
+def auth(auth_id, hours, card=1, device="d", merchant="m", mcc="1", country="DE", channel="POS", amount="10.00", approved=True, delay=0.0):
+    """A made-up request, ``hours`` after the start, received ``delay`` hours later."""
+    made = START + dt.timedelta(hours=hours)
+    return (auth_id, card, made, made + dt.timedelta(hours=delay), device, merchant, mcc, country, channel, None if amount is None else decimal.Decimal(amount), approved)

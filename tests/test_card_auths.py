@@ -6,19 +6,12 @@ import random
 from decimal import Decimal
 
 import pytest
+from helpers import START, auth
 
 from fraudlens.operators import card_history
 from fraudlens.sources.tables import AUTHS_SCHEMA
 from fraudlens.streaming import auth_stream
 
-START = dt.datetime(2024, 10, 1, tzinfo=dt.timezone.utc)
-
-
-def auth(auth_id, hours, card=1, device="d", merchant="m", mcc="1", country="DE", channel="POS", amount="10.00", approved=True, delay=0.0):
-    made = START + dt.timedelta(hours=hours)
-    return (auth_id, card, made, made + dt.timedelta(hours=delay), device, merchant, mcc, country, channel, None if amount is None else Decimal(amount), approved)
-
-
 def test_a_card_sees_what_lies_before_each_request(spark):
     rows = [
         auth(1, 0), auth(1, 0),  # delivered twice
