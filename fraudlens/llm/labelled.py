@@ -19,7 +19,10 @@ def sample_per_label(docs: DataFrame, labels: DataFrame, label: str, most: int,
     session host. The drawn ids, as few, are broadcast, so no text is shuffled.
     """
     draw = F.xxhash64(F.lit(5), "doc_id")
+    # Of a class with many labels only those with small numbers meet to be ranked, about twice as many as are drawn.
+    share = F.least(F.lit(1.0), 2.0 * most / F.col("count"))
     known = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull()).select("doc_id", F.col(label).alias("label"))
+    known = known.join(F.broadcast(known.groupBy("label").count()), "label").where(draw.cast("double") <= -(2.0**63) + 2.0**64 * share)
     place = F.row_number().over(Window.partitionBy("label").orderBy(draw, "doc_id"))
     drawn = known.withColumn("place", place).where(F.col("place") <= most).select("doc_id", "label").dropDuplicates(["doc_id"])
     wanted = drawn.count()

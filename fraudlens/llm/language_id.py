@@ -136,14 +136,20 @@ def fit_languages(docs: DataFrame, labels: DataFrame, texts: int = TRAIN_TEXTS,
 
 
 def identify_languages(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id, lang_pred, score`` for every row of ``docs``, learned from those that ``labels`` (``doc_id, lang``) covers.
+
+    Null languages are ignored; for the result see :func:`predict_languages`.
+    """
+    return predict_languages(docs, fit_languages(docs, labels))
+
+
+def predict_languages(docs: DataFrame, network: ByteNetwork | None) -> DataFrame:
     """``doc_id, lang_pred, score`` for every row of ``docs``: the likeliest learned language and its probability.
 
-    ``labels`` holds ``doc_id, lang``; null languages are ignored. A text that is null or has no
-    letter gets ``und`` with score 0, and so does every text if there is nothing to learn from.
+    A text that is null or has no letter gets ``und`` with score 0, and so does every text without a network.
     Repeated rows each get a row; other columns are ignored; an empty table gives an empty result.
     """
     has_letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    network = fit_languages(docs, labels)
     if network is None:
         return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     shared = docs.sparkSession.sparkContext.broadcast(network)

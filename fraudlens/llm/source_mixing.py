@@ -5,7 +5,7 @@ source (its copy rate), rarely a whole number of copies. The whole part is taken
 fractional parts are rounded together, not one by one: two documents trade mass (probability times
 words) at random until one of them is all in or all out, and the other carries on. Every trade
 keeps both the words taken and each document's chance, so a source misses its target by at most
-half a document.
+half a document. As that can be a long one, a few short documents of each source make up for it.
 
 The trades form a reduction tree: documents are hashed into small blocks within their source, each
 block settles all but one document in one pass, and the left-over documents form the blocks of the
@@ -113,6 +113,33 @@ def _round_together(open_docs: DataFrame, largest: int, id_type: str, seed: int)
     return out.unionByName(open_docs.select("source", "doc_id", "digest", "size", last.cast("int").alias("up")))
 
 
+def _level_out(settled: DataFrame, wanted: DataFrame, id_type: str, seed: int) -> DataFrame:
+    """``settled`` with each source's words brought close to what was ``wanted`` (``of, open_rows, mass``).
+
+    Rounding leaves up to half of a long document over. For each source about ``BLOCK_ROWS`` documents, longest first, are
+    turned round wherever that brings its words nearer, so at most about half of a short one is left.
+    """
+    taken = settled.groupBy("source").agg(F.sum(F.col("up") * F.col("size")).alias("taken"))
+    rest = wanted.join(taken, F.col("of").eqNullSafe(F.col("source"))).select("of", "open_rows", (F.col("mass") - F.col("taken")).alias("rest"))
+    joined = settled.join(rest, F.col("source").eqNullSafe(F.col("of"))).drop("of")
+    is_tried = F.pmod(F.xxhash64(F.lit(seed), "digest", "doc_id"), F.ceil(F.col("open_rows") / BLOCK_ROWS)) == 0
+
+    def turn(state: Column, doc: Column) -> Column:
+        change = F.when(doc["up"] == 0, doc["size"]).otherwise(-doc["size"])
+        is_nearer = F.abs(state["rest"] - change) < F.abs(state["rest"])
+        up = F.when(is_nearer, 1 - doc["up"]).otherwise(doc["up"]).alias("up")
+        return F.struct(
+            (state["rest"] - F.when(is_nearer, change).otherwise(F.lit(0))).alias("rest"),
+            F.concat(state["done"], F.array(F.struct(doc["doc_id"], doc["digest"], doc["size"], up))).alias("done"))
+
+    docs = F.reverse(F.sort_array(F.collect_list(F.struct("size", "digest", "doc_id", "up"))))
+    tried = joined.where(is_tried).groupBy("source", "rest").agg(docs.alias("docs"))
+    start = F.struct(F.col("rest"), F.array().cast(_SETTLED.format(id=id_type)).alias("done"))
+    turned = tried.select("source", F.aggregate("docs", start, turn)["done"].alias("done")).select("source", F.inline("done"))
+    columns = ["source", "doc_id", "digest", "size", "up"]
+    return turned.select(columns).unionByName(joined.where(~is_tried).select(columns))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: float = 3.0, seed: int = 17) -> DataFrame:
     """``doc_id, source, size, source_size, target, copies, taken`` for every row of ``docs``.
 
@@ -139,6 +166,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), cap: floa
     )
     largest = targets.agg(F.max("rows")).first()[0] or 0
     settled = _round_together(open_docs, largest, sized.schema["doc_id"].dataType.simpleString(), seed)
+    wanted = open_docs.groupBy(F.col("source").alias("of"), "open_rows").agg(F.sum("mass").alias("mass"))
+    settled = _level_out(settled, wanted, sized.schema["doc_id"].dataType.simpleString(), seed)
     whole = rated.where(~fractional).select("source", "doc_id", "digest", "size", F.lit(0).alias("up"))
     joined = settled.unionByName(whole).join(
         targets.withColumn("rate", rate).withColumnRenamed("source", "of"), F.col("source").eqNullSafe(F.col("of"))

@@ -111,13 +111,20 @@ def score_texts(data: np.ndarray, offsets: np.ndarray, model: NgramModel) -> np.
 
 
 def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, score, predicted`` for every row of ``docs``: the probability that the text is toxic.
+    """``doc_id, score, predicted`` for every row of ``docs``, learned from those that ``labels`` covers.
 
     ``labels`` holds ``doc_id, toxic`` (1 toxic, 0 clean, null ignored). Without enough rows of
-    both classes every text gets the share of toxic ones. Null and empty texts have no n-grams and
+    both classes every text gets the share of toxic ones; for the result see :func:`predict_toxicity`.
+    """
+    return predict_toxicity(docs, fit_toxicity(docs, labels))
+
+
+def predict_toxicity(docs: DataFrame, model: NgramModel | float) -> DataFrame:
+    """``doc_id, score, predicted`` for every row of ``docs``: the probability that the text is toxic.
+
+    A number as ``model`` is every text's score. Null and empty texts have no n-grams and
     get the intercept's score, that of clean text. Repeated rows each get a row; other columns are ignored.
     """
-    model = fit_toxicity(docs, labels)
     if isinstance(model, float):
         scored = docs.select("doc_id", F.lit(model).alias("score"))
     else:
