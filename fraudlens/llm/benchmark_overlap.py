@@ -46,7 +46,7 @@ def _seeds(words: str, at: Column) -> Column:
 
 def _places(words: str) -> Column:
     """Where hashes start: wherever five words follow, and once in a shorter text."""
-    return F.when(F.size(words) >= MASK_WORDS, F.sequence(F.lit(0), F.size(words) - MASK_WORDS)).when(F.size(words) > 0, F.array(F.lit(0)))
+    return F.when(F.size(words) > 0, F.sequence(F.lit(0), F.greatest(F.size(words) - MASK_WORDS, F.lit(0))))
 
 
 def _best_window(same: Column, width: Column) -> Column:

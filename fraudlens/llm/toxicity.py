@@ -71,6 +71,7 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, texts: int = TRAIN_TEXTS,
         return float((labels.sum() + 0.5) / (len(labels) + 2))
     held = np.zeros((2, BUCKETS))
     texts_as_bytes = [np.frombuffer(r["text"].encode(), np.uint8) for r in rows]
+    del rows
     for data, label in zip(texts_as_bytes, labels):
         held[int(label), text_features(data, np.array([0, len(data)]))[1]] += 1
     totals = np.array([(labels == 0).sum(), (labels == 1).sum()])
@@ -79,19 +80,21 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, texts: int = TRAIN_TEXTS,
     pooled = (held.sum(axis=0) + 1) / (totals.sum() + 2)
     evidence = np.abs(held[1] / totals[1] - held[0] / totals[0]) / np.sqrt(pooled * (1 - pooled) * (1 / totals).sum())
     kept = evidence >= LEAST_EVIDENCE
-    text, bucket = [], []
-    for k, data in enumerate(texts_as_bytes):
-        own = text_features(data, np.array([0, len(data)]), kept)[1]
-        text.append(np.full(len(own), k))
-        bucket.append(own)
-    text, bucket = np.concatenate(text), np.concatenate(bucket)
-    names, column = np.unique(bucket, return_inverse=True)
+    del held, share, pooled, evidence  # a number for each bucket
+    names, place = np.flatnonzero(kept), (np.cumsum(kept) - 1).astype(np.int32)
+    # (text, place of its n-gram) for some texts at a time, so that no step needs room for all of them.
+    parts = []
+    for start in range(0, len(texts_as_bytes), 256):
+        own = [place[text_features(data, np.array([0, len(data)]), kept)[1]] for data in texts_as_bytes[start : start + 256]]
+        parts.append((np.repeat(np.arange(start, start + len(own), dtype=np.int32), list(map(len, own))), np.concatenate(own)))
     scale, weights, intercept = ratio[names], np.zeros(len(names)), 0.0
-    value, m, v = scale[column], np.zeros(len(names) + 1), np.zeros(len(names) + 1)
+    m, v = np.zeros(len(names) + 1), np.zeros(len(names) + 1)
     for step in range(1, steps + 1):  # full-batch Adam
-        margin = np.bincount(text, value * weights[column], len(labels)) + intercept
+        scaled = scale * weights
+        margin = sum(np.bincount(text, scaled[column], len(labels)) for text, column in parts) + intercept
         error = (1 / (1 + np.exp(-np.clip(margin, -30, 30))) - labels) / len(labels)
-        gradient = np.append(np.bincount(column, value * error[text], len(names)) + 1e-4 * weights, error.sum())
+        shared = sum(np.bincount(column, error[text], len(names)) for text, column in parts)
+        gradient = np.append(scale * shared + 1e-4 * weights, error.sum())
         m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient**2
         move = 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)
         weights, intercept = weights - move[:-1], intercept - move[-1]
