@@ -1,19 +1,23 @@
 """License scans: a positional index of licence notices, looked up by each notice's rarest words.
 
-The notices are indexed by word and position. Words that the corpus uses a lot ("under", the German
-"mit") would open almost every file, so the scan first counts in how many documents each notice
-word stands, and looks files up only by the words with the highest inverse document frequency. A
-rare word found at position i that stands at position p in a notice puts the notice's start at
-i - p; the rare words must agree on that start, and then the notice's key phrase must stand there
-word by word.
+Words that the corpus uses a lot ("under", the German "mit") would open almost every notice in
+every file, so the scan first counts in how many documents each notice word stands. The index then
+lists every notice under the word of its key phrase with the highest inverse document frequency,
+together with the word's position in the notice and the positions of its next rarest words.
+
+A file looks up only its words that the index lists. A word found at place i that stands at
+position p in a notice puts the notice's start at i - p; the other rare words must stand at their
+places from that start, and then the notice's key phrase must stand there word by word.
 
 Short notices are their own key phrase, so every place where one stands is found. Longer notices
-may differ outside the key phrase; the share of their words that match is the score. All of it is
+may differ outside the key phrase; the share of their words that match is the score. The index is
+one constant value, so more notices make it longer but add no columns and no steps. All of it is
 DataFrame expressions on the document's own row: no shuffle, however often a notice is repeated.
 """
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 from math import log
 
@@ -26,6 +30,10 @@ from fraudlens.llm.text import ascii_lower
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 #: Rare words per notice that have to agree on where the notice starts.
 LOOKUP_WORDS = 2
+#: The index: a rare word's notices. ``position`` is the word's own place in the notice, ``others`` are further rare words.
+INDEX = """map<string, array<struct<
+    label: string, is_reference: boolean, position: int, others: array<struct<word: string, position: int>>,
+    words: array<string>, key: array<string>, key_start: int>>>"""
 
 
 @dataclass(frozen=True)
@@ -87,6 +95,22 @@ NOTICES = (
     phrase("lgpl", "gnu lesser general public license version"),
     phrase("agpl-3", "gnu affero general public license version 3"),
     phrase("mpl-2", "mozilla public license version 2 0"),
+    phrase("epl-2", "eclipse public license v 2 0"),
+    phrase("epl-2", "eclipse public license version 2 0"),
+    phrase("bsl-1", "boost software license version 1 0"),
+    # Creative Commons licences by their short and full names.
+    phrase("cc-by-sa", "cc by sa"),
+    phrase("cc-by-sa", "creative commons attribution sharealike"),
+    phrase("cc-by-sa", "creative commons attribution share alike"),
+    phrase("cc-by-nc", "creative commons attribution noncommercial"),
+    phrase("cc-by-nc", "creative commons attribution non commercial"),
+    phrase("cc0", "cc0 1 0 universal"),
+    # Tags in source files, "SPDX-License-Identifier:" and the licence's identifier.
+    *[phrase(label, f"spdx license identifier {words}") for label, words in (
+        ("agpl-3", "agpl 3 0"), ("apache-2", "apache 2 0"), ("bsd", "bsd 2 clause"), ("bsd", "bsd 3 clause"), ("bsl-1", "bsl 1 0"),
+        ("cc0", "cc0 1 0"), ("epl-2", "epl 2 0"), ("gpl-2", "gpl 2 0"), ("gpl-3", "gpl 3 0"), ("isc", "isc"), ("lgpl", "lgpl 2 1"),
+        ("lgpl", "lgpl 3 0"), ("mit", "mit"), ("mpl-2", "mpl 2 0"), ("unlicense", "unlicense"),
+    )],
 )
 
 
@@ -103,45 +127,54 @@ def document_frequency(docs: DataFrame, vocabulary: list[str]) -> dict[str, int]
 
 
 def lookup_positions(notice: Notice, idf: dict[str, float], count: int = LOOKUP_WORDS) -> list[int]:
-    """Where the notice's rarest words stand in it; a key phrase's own rarest word comes first."""
+    """Where the notice's rarest words stand in it; the key phrase's own rarest word comes first."""
     start, size = notice.key_start, len(notice.key.split())
     by_rarity = sorted(range(len(notice.words)), key=lambda i: (-idf[notice.words[i]], i))
     first = next(i for i in by_rarity if start <= i < start + size)
-    return [first, *[i for i in by_rarity if i != first]][: 1 if notice.text == notice.key else count]
+    return [first, *[i for i in by_rarity if i != first]][:count]
+
+
+def notice_index(references: tuple[Notice, ...], notices: tuple[Notice, ...], idf: dict[str, float]) -> dict[str, list[dict]]:
+    """Every notice under its rarest word, in the form of ``INDEX``."""
+    index: dict[str, list[dict]] = {}
+    for k, notice in enumerate(references + notices):
+        first, *others = lookup_positions(notice, idf)
+        index.setdefault(notice.words[first], []).append({
+            "label": notice.label, "is_reference": k < len(references), "position": first,
+            "others": [{"word": notice.words[p], "position": p} for p in others],
+            "words": notice.words, "key": notice.key.split(), "key_start": notice.key_start,
+        })
+    return index
 
 
-def _places(notice: Notice, positions: list[int], words: Column, hits: Column) -> Column:
-    """Starts of the notice (word positions from 0) that the rare words agree on and the key phrase confirms."""
+def _stands(notice: Column, start: Column, words: Column) -> Column:
+    """Whether the notice's other rare words agree on ``start`` and its key phrase stands there."""
+    agree = F.forall(notice["others"], lambda o: F.coalesce(F.get(words, start + o["position"]) == o["word"], F.lit(False)))
+    at = start + notice["key_start"]
+    return agree & (at >= 0) & (F.slice(words, F.greatest(at, F.lit(0)) + 1, F.size(notice["key"])) == notice["key"])
 
-    def starts(position: int) -> Column:
-        word = notice.words[position]
-        return F.transform(F.filter(hits, lambda h: h["word"] == word), lambda h: h["at"] - position)
 
-    first, *others = [starts(p) for p in positions]
-    # The key phrase decides; a second rare word only has to agree where the notice has words of its own.
-    key = notice.key.split()
-    phrase_words = F.array(*[F.lit(w) for w in key])
+def _share(notice: Column, start: Column, words: Column) -> Column:
+    """The share of the notice's words that stand at their places from ``start``."""
+    same = F.filter(F.transform(notice["words"], lambda w, k: F.get(words, start + k) == w), lambda is_same: is_same)
+    return F.size(same) / F.size(notice["words"])
 
-    def stands(start: Column) -> Column:
-        at = start + notice.key_start
-        return (at >= 0) & (F.slice(words, F.greatest(at, F.lit(0)) + 1, F.lit(len(key))) == phrase_words)
 
-    found = F.filter(first, stands)
-    for other in others:
-        found = F.filter(found, lambda s: F.array_contains(other, s))
-    return found
+def _places(index: Column, hits: Column, words: Column) -> Column:
+    """Every place of a notice: its start (word positions from 0), label, share of words, and whether it is a reference."""
 
+    def of_hit(hit: Column) -> Column:
+        standing = F.filter(index[hit["word"]], lambda n: _stands(n, hit["at"] - n["position"], words))
+        return F.transform(standing, lambda n: F.struct(
+            (hit["at"] - n["position"]).alias("start"), n["label"].alias("label"), n["is_reference"].alias("is_reference"),
+            _share(n, hit["at"] - n["position"], words).alias("share"),
+        ))
 
-def _share(notice: Notice, words: Column, places: Column) -> Column:
-    """Largest share of the notice's words that match at one of its places."""
-    own = F.array(*[F.lit(w) for w in notice.words])
+    return F.flatten(F.transform(hits, of_hit))
 
-    def matched(start: Column) -> Column:
-        there = F.transform(F.sequence(F.lit(0), F.lit(len(notice.words) - 1)), lambda k: F.get(words, start + k))
-        same = F.zip_with(there, own, lambda a, b: F.when(a == b, 1.0).otherwise(0.0))
-        return F.aggregate(same, F.lit(0.0), lambda total, x: total + x) / len(notice.words)
 
-    return F.coalesce(F.array_max(F.transform(places, matched)), F.lit(0.0))
+def _labels(places: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(places["label"])), ",")
 
 
 def scan_licenses(
@@ -158,41 +191,24 @@ def scan_licenses(
     vocabulary = sorted({w for n in references + notices for w in n.words})
     seen = document_frequency(docs, vocabulary)
     most = max(seen.values(), default=0) + 1
-    idf = {w: log(most / (seen.get(w, 0) + 1)) for w in vocabulary}
-    looked_up = {n: lookup_positions(n, idf) for n in references + notices}
-    rare = sorted({n.words[p] for n, positions in looked_up.items() for p in positions})
-    rare_words = F.array(*[F.lit(w) for w in rare])
+    listed = notice_index(references, notices, {w: log(most / (seen.get(w, 0) + 1)) for w in vocabulary})
+    index = F.from_json(F.lit(json.dumps(listed)), INDEX)
 
     rows = docs.select("doc_id", _words("text").alias("words"))
     at = F.transform("words", lambda w, i: F.struct(w.alias("word"), i.alias("at")))
-    none = F.array().cast("array<struct<word:string,at:int>>")
-    hits = F.when(F.arrays_overlap("words", rare_words), F.filter(at, lambda h: h["word"].isin(rare))).otherwise(none)
-    rows = rows.select("doc_id", "words", hits.alias("hits"))
-    places = {n: _places(n, looked_up[n], F.col("words"), F.col("hits")) for n in references + notices}
-    some = F.size("hits") > 0
-    no_place = F.array().cast("array<int>")
-    rows = rows.select("doc_id", "words", *[
-        F.when(some, p).otherwise(no_place).alias(f"place_{k}") for k, p in enumerate(places.values())
-    ])
-    base = [f"place_{k}" for k in range(len(references))]
-
-    def labels(found: list[tuple[str, str]]) -> Column:
-        each = F.array(*[F.when(F.size(column) > 0, F.lit(label)) for column, label in found])
-        return F.array_join(F.array_sort(F.array_distinct(F.array_compact(each))), ",")
-
-    named = [(f"place_{k}", n.label) for k, n in enumerate(references + notices)]
-    shares = [
-        F.when(F.size(f"place_{k}") > 0, _share(n, F.col("words"), F.col(f"place_{k}"))).otherwise(F.lit(0.0))
-        for k, n in enumerate(references + notices)
-    ]
-    every = F.concat(*base)
+    hits = F.filter(at, lambda h: h["word"].isin(list(listed)))
+    has_listed = F.arrays_overlap("words", F.array(*[F.lit(w) for w in listed]))
+    places = F.when(has_listed, _places(index, hits, F.col("words")))
+    none = F.from_json(F.lit("[]"), "array<struct<start: int, label: string, is_reference: boolean, share: double>>")
+    rows = rows.select("doc_id", F.size("words").cast("long").alias("n_words"), F.coalesce(places, none).alias("places"))
+    rows = rows.withColumn("base", F.filter("places", lambda p: p["is_reference"]))
     return rows.select(
         "doc_id",
-        F.size("words").cast("long").alias("n_words"),
-        F.size(every).cast("long").alias("n_base"),
-        F.array_min(every).cast("long").alias("first_word"),
-        F.array_max(every).cast("long").alias("last_word"),
-        labels(named[: len(references)]).alias("base_labels"),
-        labels(named).alias("labels"),
-        F.greatest(*shares).alias("score"),
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").cast("long").alias("first_word"),
+        F.array_max("base.start").cast("long").alias("last_word"),
+        _labels(F.col("base")).alias("base_labels"),
+        _labels(F.col("places")).alias("labels"),
+        F.coalesce(F.array_max("places.share"), F.lit(0.0)).alias("score"),
     )
