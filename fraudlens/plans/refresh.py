@@ -1,4 +1,4 @@
-"""Jobs that store their results: the scored transaction table and the dashboard tables.
+"""Jobs that store their results: the scored transaction table, learned rule sets and the dashboard tables.
 
 Each run writes to a new folder under the session's shared folder and returns what it wrote,
 read back from storage. Daily device summaries are kept for later runs over the same transactions.
@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fraudlens.operators import dashboard, device_overlap, scoring
+from fraudlens.operators import dashboard, device_overlap, learned_rules, scoring
 from fraudlens.session import fresh_path, work_path
 from fraudlens.sources import store
 from fraudlens.sources.tables import card_txns, risk_rules, risk_tiers, table_path
@@ -32,6 +32,20 @@ def score_and_store(spark: SparkSession, base_dir: str) -> DataFrame:
                         fresh_path(spark, "scored_txns"))
 
 
+def store_learned_rules(spark: SparkSession, txns: DataFrame, root: str) -> tuple[DataFrame, DataFrame]:
+    """Learn a rule set and its tiers, write them under ``root`` as ``risk_rules`` and ``risk_tiers``, and return both read back."""
+    rules = learned_rules.learn_rules(txns)
+    paths = [store.join_path(root, name) for name in ("risk_rules", "risk_tiers")]
+    for table, path in zip((rules, learned_rules.tier_limits(txns, rules)), paths):
+        table.coalesce(1).write.parquet(path)
+    return spark.read.parquet(paths[0]), spark.read.parquet(paths[1])
+
+
+def learned_rule_set(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rules learned from earlier labelled transactions, stored with their tiers in the form of the rule tables."""
+    return store_learned_rules(spark, card_txns(spark, base_dir), fresh_path(spark, "learned_rules"))[0]
+
+
 def refresh_dashboard(spark: SparkSession, txns: DataFrame, rules: DataFrame, tiers: DataFrame, root: str,
                       parallel: int = 4) -> DataFrame:
     """Write every dashboard table under ``root``; returns one row per table: name, rows, path.
