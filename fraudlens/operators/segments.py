@@ -249,15 +249,19 @@ def fraud_by_device_diversity(txns: DataFrame) -> DataFrame:
     return segment_rates(txns, ["device_diversity_30d"])
 
 
+def decline_bin(bin_width: str = "0.05") -> Column:
+    """The exact lower edge of the decline rate's bin."""
+    width = F.lit(bin_width).cast("decimal(10,4)")
+    return (F.floor(F.col("decline_rate_30d") / width) * width).cast("decimal(10,2)")
+
+
 def decline_amount_density(txns: DataFrame, bin_width: str = "0.05") -> DataFrame:
     """Fraud rate on a grid of decline-rate bins by amount band (a bounded stand-in for a scatter plot).
 
     decline_bin is the exact lower edge floor(rate / width) * width as decimal(10,2).
     """
-    width = F.lit(bin_width).cast("decimal(10,4)")
-    lower = (F.floor(F.col("decline_rate_30d") / width) * width).cast("decimal(10,2)")
     return segment_rates(
-        txns, ["decline_bin", "amount_bucket"], {"decline_bin": lower, "amount_bucket": bands.amount_bucket()}
+        txns, ["decline_bin", "amount_bucket"], {"decline_bin": decline_bin(bin_width), "amount_bucket": bands.amount_bucket()}
     )
 
 
