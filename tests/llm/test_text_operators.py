@@ -220,6 +220,19 @@ def test_likelihood_knows_which_words_follow_each_other(spark):
         assert ordered.score > ordered.base_score > mixed.score
 
 
+def test_likelihood_knows_what_follows_two_and_three_words(spark):
+    # Made-up texts: after "y" and after "y z", what follows depends on the word before them alone.
+    texts = ["a y c", "b y d", "e y z g", "f y z h"]
+    rows = [(i, texts[i % 4]) for i in range(400)]
+    asked = ["a y c", "a y d", "b y d", "b y c", "e y z g", "e y z h", "f y z h", "f y z g"]
+    rows = spark.createDataFrame(rows + [(1000 + i, text) for i, text in enumerate(asked)], "doc_id long, text string")
+    for held_states in (1000, 0):
+        out = {r.doc_id: r.score for r in text_likelihoods(rows, "doc_id >= 1000", held_states).where("held_out").collect()}
+        assert all(out[1000 + i] > out[1001 + i] + 1.5 for i in range(0, 8, 2))
+        # One of four texts costs log10(4).
+        assert all(-0.8 < out[1000 + i] < -0.5 for i in range(0, 8, 2))
+
+
 def test_repeated_neighbours_count_however_large_the_corpus_is(spark):
     # Made-up words: each pair stands three times among six million other words.
     filler = " ".join(["some", "of", "these", "words"] * 25_000)
