@@ -42,6 +42,16 @@ def test_risk_settles_at_the_only_solution(spark):
     assert found["device", "clean"] == found["merchant", "far"] == 0
 
 
+def test_risk_settles_in_few_rounds(spark, monkeypatch):
+    random = np.random.default_rng(6)
+    rows = [{"device_id": f"d{random.integers(60)}", "merchant_id": f"m{random.integers(20)}", "fraud": int(random.random() < 0.1)} for i in range(900)]
+    stored, checkpoint = [], type(txn_rows(spark, rows)).checkpoint
+    monkeypatch.setattr(type(txn_rows(spark, rows)), "checkpoint", lambda frame, eager=True: stored.append(frame) or checkpoint(frame, eager))
+    risk_propagation.fraud_risk_propagation(txn_rows(spark, rows))
+    # Three tables before the rounds, two after them, and one for each round.
+    assert len(stored) <= 3 + 2 + 7
+
+
 def test_returning_devices_from_stored_days(spark, sf001, monkeypatch):
     refresh.merchant_device_overlap(spark, sf001)
     monkeypatch.setattr(device_overlap, "daily_devices", None)  # later questions don't read transactions again
