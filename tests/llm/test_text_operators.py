@@ -2,6 +2,7 @@
 
 import math
 import os
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,10 +14,11 @@ from fraudlens.llm.language_id import identify_languages
 from fraudlens.llm.license_scan import NOTICES, REFERENCES, phrase, scan_licenses
 from fraudlens.llm.quality_classifier import quality_scores
 from fraudlens.llm.source_mixing import mix_sources
-from fraudlens.llm.suffix_tree import fit_spelling, spelled_chances, text_likelihoods
+from fraudlens.llm.suffix_tree import _contexts, _parents, fit_spelling, spelled_chances, text_likelihoods
 from fraudlens.llm.token_counts import token_counts
 from fraudlens.llm.toxicity import toxicity_scores
 from fraudlens.llm.vector_search import nearest_vectors
+from fraudlens.session import shared_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n bigint"
 _RANDOM = np.random.default_rng(1)
@@ -233,6 +235,25 @@ def test_likelihood_knows_what_follows_two_and_three_words(spark):
         assert all(-0.8 < out[1000 + i] < -0.5 for i in range(0, 8, 2))
 
 
+def test_longer_contexts_are_found_from_their_last_words():
+    words = np.random.default_rng(5).integers(-(2**63), 2**63, 50)
+    for depth in (2, 3, 4):
+        contexts, pairs = _contexts(words[:-1], words[1:], depth)
+        whole = np.arange(depth, len(pairs))
+        last = (words[1:].view(np.uint64) >> np.uint64(32)).astype(np.uint32)[whole[:, None] + np.arange(2 - depth, 1)]
+        found = _parents(pairs[whole, -1], last)
+        assert np.array_equal(found[0], contexts[whole, -1]) and np.array_equal(found[1], pairs[whole, -2])
+
+
+def test_likelihoods_delete_the_tables_they_have_used(spark):
+    folder = Path(shared_dir(spark)) / "tables" / "likelihoods"
+    before = set(folder.glob("run-*"))
+    out = text_likelihoods(spark.createDataFrame([(i, "a y c" if i % 2 else "b y d") for i in range(100)], "doc_id long, text string"), "doc_id < 10")
+    # What stays is the words, the contexts of each length, the scored texts and the followers that tasks do not hold.
+    assert len(set(folder.glob("run-*")) - before) <= 6
+    assert out.count() == 100
+
+
 def test_repeated_neighbours_count_however_large_the_corpus_is(spark):
     # Made-up words: each pair stands three times among six million other words.
     filler = " ".join(["some", "of", "these", "words"] * 25_000)
