@@ -14,7 +14,7 @@ from fraudlens.llm.language_id import identify_languages
 from fraudlens.llm.license_scan import NOTICES, REFERENCES, phrase, scan_licenses
 from fraudlens.llm.quality_classifier import quality_scores
 from fraudlens.llm.source_mixing import mix_sources
-from fraudlens.llm.suffix_tree import _contexts, _parents, fit_spelling, spelled_chances, text_likelihoods
+from fraudlens.llm.suffix_tree import _bitmap, _contexts, _has_bit, _parents, fit_spelling, spelled_chances, text_likelihoods
 from fraudlens.llm.token_counts import token_counts
 from fraudlens.llm.toxicity import toxicity_scores
 from fraudlens.llm.vector_search import nearest_vectors
@@ -254,6 +254,24 @@ def test_likelihoods_delete_the_tables_they_have_used(spark):
     assert out.count() == 100
 
 
+def test_only_scores_stay_on_disk_when_tasks_hold_no_states(spark):
+    folder = Path(shared_dir(spark)) / "tables" / "likelihoods"
+    before = set(folder.glob("run-*"))
+    rows = spark.createDataFrame([(i, f"a y c own{i}" if i % 2 else f"b y d own{i}") for i in range(100)], "doc_id long, text string")
+    out = text_likelihoods(rows, "doc_id < 10", 0)
+    left = [spark.read.parquet(str(path)) for path in set(folder.glob("run-*")) - before]
+    assert all(table.columns == out.columns for table in left)
+    # Texts are scored in parts, of which none has all of them.
+    assert sum(table.count() for table in left) == 100 > max(table.count() for table in left)
+
+
+def test_few_keys_are_taken_for_states(spark):
+    keys = np.random.default_rng(7).integers(-(2**63), 2**63, 200_000)
+    bitmap = _bitmap(spark.range(2_000_000).select(F.xxhash64("id").alias("key")))
+    assert _has_bit(bitmap, np.array([r.key for r in spark.range(1000).select(F.xxhash64("id").alias("key")).collect()])).all()
+    assert _has_bit(bitmap, keys).mean() < 0.005
+
+
 def test_repeated_neighbours_count_however_large_the_corpus_is(spark):
     # Made-up words: each pair stands three times among six million other words.
     filler = " ".join(["some", "of", "these", "words"] * 25_000)
