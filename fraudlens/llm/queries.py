@@ -100,9 +100,9 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every page as read back from WARC files that hold each distinct payload once."""
+    """Every page as read back from compressed WARC files that hold each distinct payload once."""
     folder = fresh_path(spark, "warc")
-    write_warc(_table(spark, base_dir, "pages"), folder)
+    write_warc(_table(spark, base_dir, "pages"), folder, compression="gzip")
     return archived_payloads(read_warc(spark, folder))
 
 

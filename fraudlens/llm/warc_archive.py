@@ -59,13 +59,14 @@ def _urn(page_id: Column) -> Column:
     return F.concat(F.lit("<urn:page:"), page_id.cast("string"), F.lit(">"))
 
 
-def write_warc(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z") -> None:
+def write_warc(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z", compression: str = "none") -> None:
     """Write a record for every row of ``pages`` (``page_id, url, html``) to WARC files in the new folder ``path``.
 
     A null ``html`` is an empty payload. Of rows with equal payloads, those with the smallest id are responses
     and the others revisits; rows without an id refer to the smallest one as well, and are responses
     where no row has an id. A null ``url`` leaves out its field, and control characters in it are escaped. Other
-    columns are ignored. An empty table gives a folder without records.
+    columns are ignored. An empty table gives a folder without records. With the ``compression`` "gzip" the files take
+    less room, and each is read by one task; a file holds what one task has written.
     """
     payload = F.coalesce("html", F.lit(""))
     rows = pages.select("page_id", F.col("url").cast("string").alias("url"), payload.alias("payload"), payload_digest(payload).alias("digest"))
@@ -89,7 +90,7 @@ def write_warc(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00Z")
         Content_Length=F.octet_length("block").cast("string"),
     )
     records = rows.withColumn("block", block).select(F.concat(F.lit(MAGIC), headers, F.lit(_BREAK), F.col("block")).alias("record"))
-    records.write.option("lineSep", _GAP).text(path)
+    records.write.option("lineSep", _GAP).option("compression", compression).text(path)
 
 
 def _pieces(spark: SparkSession, path: str) -> DataFrame:
@@ -188,7 +189,7 @@ def _owned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """``headers, block`` of every record in the uncompressed WARC files under ``path``.
+    """``headers, block`` of every record in the WARC files under ``path``, plain or compressed as a whole.
 
     Records are found from the start of each file on. One that a file's end cuts off is left out, as is all that follows
     a record whose length is wrong or missing. Each task's part of a file has one row of 33 bytes in the table that

@@ -1,12 +1,16 @@
 """WARC archives: exact round trips of pages made up for the tests, with records and magic words inside payloads."""
 
 import base64
+import gzip
 import hashlib
 import os
+from pathlib import Path
 
 import pytest
 
+from fraudlens.llm.queries import archived_pages
 from fraudlens.llm.warc_archive import MAGIC, archived_payloads, read_warc, write_warc
+from fraudlens.session import shared_dir
 
 INNER = f"{MAGIC}WARC-Type: response\r\nContent-Length: 5\r\n\r\nhello\r\n\r\n"
 PAYLOADS = ["", None, "plain", "é" * 700, MAGIC, f"a{MAGIC}b", INNER, INNER * 300, f"x{INNER * 3}{MAGIC}", "\r\n\r\n", "\r\n\r\n" + INNER]
@@ -47,6 +51,18 @@ def test_pages_come_back_however_files_are_cut(spark, scratch, part_bytes):
     assert sorted((tuple(r)[:5] for r in found), key=str) == _expected(pages)
 
 
+def test_archived_pages_take_less_room_than_their_text(spark, scratch):
+    pages = _pages(spark, 5).unionByName(spark.range(1000, 1400).selectExpr("id page_id", "'u' url", "repeat(concat('<p>made up ', id, '</p>'), 100) html", "'' file"))
+    pages.write.parquet(os.path.join(scratch, "pages.parquet"))
+    folder = Path(shared_dir(spark)) / "tables" / "warc"
+    before = set(folder.glob("run-*/part-*"))
+    found = archived_pages(spark, scratch).collect()
+    assert sorted((tuple(r)[:5] for r in found), key=str) == _expected(pages)
+    files = set(folder.glob("run-*/part-*")) - before
+    assert all(gzip.open(file).read(len(MAGIC)) in (MAGIC.encode(), b"") for file in files)
+    assert sum(file.stat().st_size for file in files) < sum(len(r.html or "") for r in pages.collect()) / 2
+
+
 def test_damaged_and_cut_records_are_left_out(spark, scratch):
     good = f"{MAGIC}WARC-Type: response\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n"
     files = {
