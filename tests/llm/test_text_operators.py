@@ -14,7 +14,7 @@ from fraudlens.llm.language_id import identify_languages
 from fraudlens.llm.license_scan import NOTICES, REFERENCES, phrase, scan_licenses
 from fraudlens.llm.quality_classifier import quality_scores
 from fraudlens.llm.source_mixing import mix_sources
-from fraudlens.llm.suffix_tree import _bitmap, _contexts, _has_bit, _parents, fit_spelling, spelled_chances, text_likelihoods
+from fraudlens.llm.suffix_tree import _Tables, _bitmap, _contexts, _has_bit, _parents, fit_spelling, spelled_chances, text_likelihoods
 from fraudlens.llm.token_counts import token_counts
 from fraudlens.llm.toxicity import toxicity_scores
 from fraudlens.llm.vector_search import nearest_vectors
@@ -265,6 +265,21 @@ def test_only_scores_stay_on_disk_when_tasks_hold_no_states(spark):
     assert sum(table.count() for table in left) == 100 > max(table.count() for table in left)
 
 
+def test_likelihood_tasks_get_few_texts_at_once(spark):
+    import pyarrow as pa
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.record_batch({"bytes": pa.array([batch.nbytes])})
+
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting)
+    texts = spark.range(0, 8000, 1, 1).select(F.repeat(F.lit("some words "), 200).alias("text"))
+    got = [r.bytes for r in _Tables(spark).store(texts.mapInArrow(sizes, "bytes long")).collect()]
+    assert sum(got) > 8000 * 2200 and max(got) < 3_000_000
+    assert spark.conf.get(setting) == before
+
+
 def test_few_keys_are_taken_for_states(spark):
     keys = np.random.default_rng(7).integers(-(2**63), 2**63, 200_000)
     bitmap = _bitmap(spark.range(2_000_000).select(F.xxhash64("id").alias("key")))
