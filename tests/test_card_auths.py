@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 from helpers import START, auth
+from pyspark.sql import functions as F
 
 from fraudlens.operators import card_history
 from fraudlens.sources.tables import AUTHS_SCHEMA
@@ -38,6 +39,30 @@ def test_a_busy_card_is_spread_over_days(spark, sf001):
     assert whole.exceptAll(cut).isEmpty() and cut.exceptAll(whole).isEmpty()
 
 
+def test_missing_values_change_nothing_about_how_cards_are_spread(spark):
+    """Some cards are spread by day and some aren't; unknown cards and values count alike in both."""
+    pick = random.Random(7)
+    rows = [auth(i, pick.randrange(1200), card=pick.choice([1, 1, 1, 2, 3]), device=pick.choice(["d", "e", None]), merchant=pick.choice(["m", "n", None]),
+                 country=pick.choice(["FR", None]), mcc=pick.choice(["1", "2", None]), amount=pick.choice(["5.00", "7.50", None])) for i in range(200)]
+    auths = spark.createDataFrame(rows, AUTHS_SCHEMA).withColumn("card_id", F.expr("if(auth_id % 23 = 0, null, card_id)"))
+    whole, mixed, cut = (card_history.card_history_features(auths, busy_card=n) for n in (10**9, 60, 1))
+    for other in (mixed, cut):
+        assert other.count() == 200 and whole.exceptAll(other).isEmpty()
+
+
+def test_a_request_without_a_time_only_adds_to_the_total(spark):
+    auths = spark.createDataFrame([auth(1, 0), auth(2, 5)], AUTHS_SCHEMA).withColumn("requested_at", F.expr("if(auth_id = 1, null, requested_at)"))
+    found = {r.auth_id: tuple(r)[2:] for r in card_history.card_history_features(auths).collect()}
+    assert found[2] == (None, None, None, None, 0, None, 1, 0, 0, None)
+
+
+def test_requests_are_shuffled_to_their_card_once(spark):
+    """Besides that, only what finds repeated deliveries is shuffled."""
+    found = card_history.card_history_features(spark.createDataFrame([auth(1, 0), auth(2, 5)], AUTHS_SCHEMA))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange ") == 2 and "Join" not in plan
+
+
 def _landed(spark, folder: str, rows: list, part: int) -> None:
     spark.createDataFrame(rows, AUTHS_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, f"part{part}"))
 
