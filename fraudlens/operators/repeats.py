Group only transactions that were imported again (merge_repeated_transactions)

Symptom: merge_repeated_transactions shuffled 400 MB for 0.06 GB of transactions, and sorted all of them before and after.
Evidence: every row crossed the shuffle with all its columns, each with the id it came from, although 7,729 of 1.29 million transactions had been imported more than once.
Fix: a 64-bit hash of what identifies a transaction is counted first. Only rows whose hash occurs again are grouped, as before; the others are passed on. Tasks get a list of at most a million hashes. With more repeated transactions than that, all rows are grouped as before, so the gain ends there.
Effect: at 1 GB of input CPU 738 -> 518 s, shuffle 3.98 -> 0.17 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 1.53 GB, longest task 31 -> 22 s, peak JVM execution memory of a task 570 -> 134 MB; at 6 GB of input CPU 3343 -> 1843 s, shuffle 23.80 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 3.82 -> 9.18 GB, longest task 56 -> 32 s, peak JVM execution memory of a task 906 -> 537 MB; with hot keys, at 1 GB of input CPU 713 -> 480 s, shuffle 3.96 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 1.51 GB, longest task 29 -> 22 s, peak JVM execution memory of a task 570 -> 134 MB.

@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudlens.session import checkpoint_dir
+
 # Columns that identify a transaction when all of them are known.
 IDENTITY = ("device_id", "merchant_id", "amount", "local_timestamp")
+#: Repeated transactions (8 bytes each) that every task may get a list of.
+BROADCAST_ROWS = 1_000_000
 
 
 def merge_repeated_transactions(txns: DataFrame, identity: tuple[str, ...] = IDENTITY, key: str = "txn_id") -> DataFrame:
@@ -15,15 +19,33 @@ def merge_repeated_transactions(txns: DataFrame, identity: tuple[str, ...] = IDE
     Rows equal in every ``identity`` column are the same transaction; a row with a NULL in one of them
     stands alone (grouped by its own key). The merged row has the smallest key, and every other column
     takes its value from the smallest key that has one, so gaps are filled and contradictions settled in
-    the same way whatever the order of the rows. Copies merge on the map side first, so a transaction
-    imported very often stays one row per task in the shuffle.
+    the same way whatever the order of the rows.
+
+    Most transactions were imported once. A 64-bit hash of what identifies them is counted first, and only rows whose
+    hash occurs again are grouped; all others are passed on as they are. If more transactions are
+    repeated than tasks may get a list of, all rows are grouped.
     """
+    checkpoint_dir(txns.sparkSession)
     unknown = F.lit(False)
     for c in identity:
         unknown = unknown | F.col(c).isNull()
-    merged = txns.groupBy(*identity, F.when(unknown, F.col(key)).alias("__alone")).agg(
+    rows = txns.withColumn("__alone", F.when(unknown, F.col(key)))
+    hashed = rows.withColumn("__hash", F.xxhash64(*identity, "__alone"))
+    repeated = hashed.groupBy("__hash").count().where("count > 1").select("__hash").checkpoint(eager=True)
+    if repeated.count() > BROADCAST_ROWS:
+        return _merged(rows, identity, key).select(*txns.columns, "copies")
+    once = hashed.join(F.broadcast(repeated), "__hash", "left_anti").withColumn("copies", F.lit(1).cast("long"))
+    again = _merged(hashed.join(F.broadcast(repeated), "__hash", "left_semi").drop("__hash"), identity, key)
+    return once.select(*txns.columns, "copies").unionByName(again.select(*txns.columns, "copies"))
+
+
+def _merged(rows: DataFrame, identity: tuple[str, ...], key: str) -> DataFrame:
+    """Rows equal in ``identity`` and ``__alone`` merged into one.
+
+    Copies merge on the map side first, so a transaction imported very often stays one row per task in the shuffle.
+    """
+    return rows.groupBy(*identity, "__alone").agg(
         F.min(key).alias(key),
-        *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col(key))).alias(c) for c in txns.columns if c not in (*identity, key)],
+        *[F.min_by(c, F.when(F.col(c).isNotNull(), F.col(key))).alias(c) for c in rows.columns if c not in (*identity, "__alone", key)],
         F.count(F.lit(1)).alias("copies"),
     )
-    return merged.select(*txns.columns, "copies")
