@@ -19,6 +19,20 @@ def test_row_numbers_are_gapless_with_a_hot_key(spark):
     assert [r.k for r in sorted(out, key=lambda r: r.rn)] == sorted(keys)
 
 
+def test_rows_of_few_groups_are_numbered_where_they_are(spark, monkeypatch):
+    """The numbers are those of a full sort, also for missing keys and a key that holds most rows."""
+    df = spark.range(0, 600, 1, 5).selectExpr("if(id % 3 > 0, 'a', if(id % 2 = 0, null, string(id % 5))) k", "id % 2 j", "id v")
+    order = [F.col("k").asc_nulls_first(), F.col("j").asc_nulls_first()]
+    in_place = ordering.assign_row_numbers(df, order, "rn", groups=["k", "j"])
+    assert "rangepartitioning" not in in_place._jdf.queryExecution().executedPlan().toString()
+    found = sorted(map(tuple, in_place.collect()), key=lambda r: r[-1])
+    assert [r[-1] for r in found] == list(range(1, 601))
+    assert found == sorted(map(tuple, ordering.assign_row_numbers(df, order, "rn").collect()), key=lambda r: r[-1])
+    monkeypatch.setattr(ordering, "BROADCAST_ROWS", 1)
+    assert found == sorted(map(tuple, ordering.assign_row_numbers(df, order, "rn", groups=["k", "j"]).collect()), key=lambda r: r[-1])
+    assert ordering.assign_row_numbers(df.limit(0), order, "rn", groups=["k", "j"]).isEmpty()
+
+
 def test_running_sum_matches_brute_force(spark):
     rnd = random.Random(4)
     rows = [(f"m{i}", rnd.randint(1, 500)) for i in range(300)]
